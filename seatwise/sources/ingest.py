@@ -76,15 +76,20 @@ def append_new_events(
         events = events.join(stored, ["event_date", "event_id"], "left_anti")
     classified = quarantine_rules(events, subscriptions, users).persist()
     try:
-        classified.where(F.size("rules") > 0).write.mode("append").parquet(quarantine_path)
+        quarantined = classified.where(F.size("rules") > 0)
+        if not quarantined.isEmpty():
+            quarantined.write.mode("append").parquet(quarantine_path)
         accepted = classified.where(F.size("rules") == 0).select(*EVENT_COLUMNS)
-        # Range-partition on (event_date, event_id): each task writes a
-        # contiguous run of dates, so a date partition gets few files, and a
-        # date holding many events is still split across tasks.
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        accepted.repartitionByRange(n, "event_date", "event_id").write.mode("append").partitionBy(
-            "event_date"
-        ).parquet(table_path)
+        # An empty partitioned write would leave a file beside the date
+        # folders, so it is skipped.
+        if not accepted.isEmpty():
+            # Range-partition on (event_date, event_id): each task writes a
+            # contiguous run of dates, so a date partition gets few files, and
+            # a date holding many events is still split across tasks.
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            accepted.repartitionByRange(n, "event_date", "event_id").write.mode("append").partitionBy(
+                "event_date"
+            ).parquet(table_path)
     finally:
         classified.unpersist()
 

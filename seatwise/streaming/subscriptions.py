@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.operators.changes import latest_changes, upsert_subscriptions
 from seatwise.operators.transitions import SeatRemoval, remove_seats
-from seatwise.schemas import SEAT_KEY, SUBSCRIPTION_UPDATES
+from seatwise.schemas import SCHEMAS, SEAT_KEY, SUBSCRIPTION_UPDATES
 from seatwise.sources import files
 from seatwise.streaming.seat_usage import _start
+from seatwise.streaming.sources import batch_folder
 
 
 def start_subscription_upserts(
@@ -42,11 +43,49 @@ def current_subscriptions(spark: SparkSession, base: DataFrame, changes_path: st
 
 
 def start_seat_removals(
-    stream: DataFrame, removed_path: str, checkpoint_path: str, processing_time: str | None = None
+    stream: DataFrame,
+    removed_path: str,
+    checkpoint_path: str,
+    subscriptions: DataFrame | None = None,
+    seats: DataFrame | None = None,
+    tables_path: str | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Record every distinct (subscription_id, user_id) pair whose removal was requested."""
+    """Record every distinct (subscription_id, user_id) pair whose removal was requested.
+
+    With `tables_path`, each micro-batch also writes the remaining seats and
+    the subscriptions after all removals so far into its own batch folder
+    there; `latest_tables` reads the newest complete one.
+    """
     pairs = stream.select(*SEAT_KEY).dropDuplicates(SEAT_KEY)
-    return _start(pairs, removed_path, checkpoint_path, "append", processing_time)
+    if tables_path is None:
+        return _start(pairs, removed_path, checkpoint_path, "append", processing_time)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(removed_path, batch_id))
+        result = current_after_removals(batch.sparkSession, subscriptions, seats, removed_path)
+        out = batch_folder(tables_path, batch_id)
+        result.seats.write.mode("overwrite").parquet(f"{out}/subscription_seats")
+        result.subscriptions.write.mode("overwrite").parquet(f"{out}/subscriptions")
+
+    writer = pairs.writeStream.outputMode("append").foreachBatch(each_batch).option(
+        "checkpointLocation", checkpoint_path
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def latest_tables(spark: SparkSession, tables_path: str) -> dict[str, DataFrame]:
+    """Remaining seats and subscriptions written by the newest fully written batch."""
+    batches = [n for n in files.list_names(spark, tables_path) if n.startswith("batch=")]
+    for name in sorted(batches, reverse=True):
+        folder = f"{tables_path}/{name}"
+        if files.is_committed(spark, f"{folder}/subscriptions"):
+            return {
+                "subscription_seats": spark.read.schema(SCHEMAS["subscription_seats"]).parquet(f"{folder}/subscription_seats"),
+                "subscriptions": spark.read.schema(SCHEMAS["subscriptions"]).parquet(f"{folder}/subscriptions"),
+            }
+    raise FileNotFoundError(f"no complete batch under {tables_path}")
 
 
 def current_after_removals(
