@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from seatwise.operators import checks
 from seatwise.schemas import SCHEMAS
@@ -41,4 +40,3 @@ def test_injected_defects_are_found(spark):
     summary = {(r.check_name, r.table_name, r.rule): (r.n_keys, r.n_rows) for r in checks.integrity_summary(t).collect()}
     assert summary[("duplicate", "usage_events", "event_id")] == (1, 2)
     assert summary[("invalid", "usage_events", "null:event_type")] == (1, 1)
-    assert F is not None
