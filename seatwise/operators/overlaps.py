@@ -113,3 +113,27 @@ def category_spellings(tools: DataFrame) -> DataFrame:
         .where(F.size("spellings") >= 2)
         .select("category", "spellings", "tools")
     )
+
+
+def duplicate_tool_subscriptions(subscriptions: DataFrame, tools: DataFrame) -> DataFrame:
+    """Teams paying for the same catalogue tool under two or more active subscriptions.
+
+    One row per (team_id, tool_id): tool_name (null when the tool row is
+    missing), the number of subscriptions, their ids in ascending order and
+    their total monthly cost.  Dearest first.
+    """
+    groups = (
+        subscriptions.where(has_status(ACTIVE))
+        .groupBy("team_id", "tool_id")
+        .agg(
+            F.count(F.lit(1)).alias("subscriptions"),
+            F.array_sort(F.collect_list("subscription_id")).alias("subscription_ids"),
+            money_total(F.sum("monthly_cost")).alias("total_monthly_cost"),
+        )
+        .where(F.col("subscriptions") >= 2)
+    )
+    return (
+        groups.join(tools.select("tool_id", "tool_name"), "tool_id", "left")
+        .select("team_id", "tool_id", "tool_name", "subscriptions", "subscription_ids", "total_monthly_cost")
+        .orderBy(F.desc("total_monthly_cost"), "team_id", "tool_id")
+    )

@@ -361,3 +361,42 @@ def renewals_due(
         F.coalesce("idle_seat_count", F.lit(0).cast("bigint")).alias("idle_seat_count"),
         money_total("estimated_wasted_spend").alias("estimated_wasted_spend"),
     ).orderBy("renewal_date", F.desc("estimated_wasted_spend"), "subscription_id")
+
+
+def dormant_users(
+    users: DataFrame,
+    subscriptions: DataFrame,
+    seats: DataFrame,
+    events: DataFrame,
+    as_of=DEFAULT_AS_OF,
+    days: int = DEFAULT_DAYS,
+) -> DataFrame:
+    """People holding seats none of which is in use: candidates for offboarding.
+
+    One row per user_id of the seat table whose every seat is idle at the
+    cutoff: team_id, full_name and email from users (null when the user is
+    missing), seats held, last_used_date over all their seats, and
+    idle_monthly_cost, the sum over their seats of one seat's share of the
+    subscription's cost (cost / seats purchased, rounded to cents, 0 when none
+    were purchased or the subscription is missing).  Dearest first.
+    """
+    from seatwise.functions.columns import cutoff_date
+    from seatwise.operators.usage import seat_last_used
+
+    cutoff = F.lit(cutoff_date(as_of, days))
+    per_seat = seat_last_used(seats, events).join(
+        subscriptions.select("subscription_id", "monthly_cost", "seats_purchased"), "subscription_id", "left"
+    )
+    share = F.coalesce(prorated_amount("monthly_cost", F.lit(1), "seats_purchased"), F.lit(0).cast(MONEY_TOTAL))
+    per_user = per_seat.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("seats"),
+        F.max("last_used_date").alias("last_used_date"),
+        money_total(F.sum(share)).alias("idle_monthly_cost"),
+        F.count_if(F.col("last_used_date") >= cutoff).alias("_used"),
+    )
+    return (
+        per_user.where(F.col("_used") == 0)
+        .join(users.select("user_id", "team_id", "full_name", "email"), "user_id", "left")
+        .select("user_id", "team_id", "full_name", "email", "seats", "last_used_date", "idle_monthly_cost")
+        .orderBy(F.desc("idle_monthly_cost"), "user_id")
+    )

@@ -171,3 +171,25 @@ __all__ = [
     "late_usage_corrections",
     "dedupe_usage_events",
 ]
+
+
+def delivery_lag_profile(events: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+    """How many days after their day of use events arrive, to size late-data windows.
+
+    One row per lag in days (received_at's UTC day minus event_date): events,
+    the number of distinct events with that lag, and cumulative_share, the
+    share of all events arriving within that many days.  Copies of an event
+    share its lag, so a distinct count per lag counts each event once.
+    """
+    received_day = F.to_date(F.to_utc_timestamp(F.col("received_at"), session_time_zone))
+    per_lag = events.groupBy(F.datediff(received_day, F.col("event_date")).alias("lag_days")).agg(
+        F.count_distinct("event_id").alias("events")
+    )
+    from pyspark.sql import Window
+
+    # One row per distinct lag: a small, bounded window.
+    running = F.sum("events").over(Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("events").over(Window.partitionBy(F.lit(1)))
+    return per_lag.select(
+        "lag_days", "events", (running / total).cast("double").alias("cumulative_share")
+    ).orderBy("lag_days")

@@ -335,3 +335,20 @@ def cluster_events(spark: SparkSession, root: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return layout.cluster_events(events, f"{folder}/usage_events", buckets, table_name=name)
 
+
+
+# ---- further audit views --------------------------------------------------
+
+def dormant_users(spark: SparkSession, root: str) -> DataFrame:
+    users, subs, seats, events = _t(spark, root, "users", "subscriptions", "subscription_seats", "usage_events")
+    return reports.dormant_users(users, subs, seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+
+
+def duplicate_tool_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    subs, tools = _t(spark, root, "subscriptions", "tools")
+    return overlaps.duplicate_tool_subscriptions(subs, tools)
+
+
+def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    (events,) = _t(spark, root, "usage_events")
+    return usage.delivery_lag_profile(events, spark.conf.get("spark.sql.session.timeZone"))
