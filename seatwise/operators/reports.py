@@ -400,3 +400,47 @@ def dormant_users(
         .select("user_id", "team_id", "full_name", "email", "seats", "last_used_date", "idle_monthly_cost")
         .orderBy(F.desc("idle_monthly_cost"), "user_id")
     )
+
+
+def seat_reclaim_plan(
+    subscriptions: DataFrame,
+    tools: DataFrame,
+    seats: DataFrame,
+    events: DataFrame,
+    as_of=DEFAULT_AS_OF,
+    days: int = DEFAULT_DAYS,
+) -> DataFrame:
+    """Seats to drop from each paying subscription, and the monthly saving.
+
+    For every subscription that is not cancelled: seats_in_use are its seat
+    pairs used since the cutoff; reclaimable_seats are the purchased seats
+    beyond those (unassigned paid seats and idle ones alike); monthly_saving
+    is the cost of those seats at the purchased price per seat, rounded to
+    cents.  Subscriptions without seats count all purchased seats.  Only rows
+    with something to reclaim; largest saving first.
+    """
+    from seatwise.functions.columns import CANCELLED
+
+    counts = seat_idle_counts(seats, events, as_of, days)
+    plan = (
+        subscriptions.where(normalized_status() != F.lit(CANCELLED))
+        .select("subscription_id", "team_id", "tool_id", "status", "monthly_cost", "seats_purchased")
+        .join(counts, "subscription_id", "left")
+        .join(tools.select("tool_id", "tool_name"), "tool_id", "left")
+        .withColumn("assigned_seats", F.coalesce("total_seats", F.lit(0).cast("bigint")))
+        .withColumn("seats_in_use", F.col("assigned_seats") - F.coalesce("idle_seats", F.lit(0).cast("bigint")))
+        .withColumn("reclaimable_seats", F.col("seats_purchased").cast("bigint") - F.col("seats_in_use"))
+        .where(F.col("reclaimable_seats") > 0)
+    )
+    return plan.select(
+        "subscription_id",
+        "team_id",
+        "tool_name",
+        "status",
+        "seats_purchased",
+        "assigned_seats",
+        "seats_in_use",
+        "reclaimable_seats",
+        "monthly_cost",
+        prorated_amount("monthly_cost", "reclaimable_seats", "seats_purchased").alias("monthly_saving"),
+    ).orderBy(F.desc("monthly_saving"), "subscription_id")

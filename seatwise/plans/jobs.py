@@ -352,3 +352,7 @@ def duplicate_tool_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     (events,) = _t(spark, root, "usage_events")
     return usage.delivery_lag_profile(events, spark.conf.get("spark.sql.session.timeZone"))
+
+
+def seat_reclaim_plan(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seat_reclaim_plan(*_audit_inputs(spark, root), DEFAULT_AS_OF, DEFAULT_DAYS)

@@ -4,7 +4,8 @@ Raw files are read with the declared schema.  Copies of an event (same
 event_id) are kept once, also across runs: the batch is anti-joined with the
 event ids already stored in the table and the quarantine, on
 (event_date, event_id) so that only the matching date partitions are compared
-(copies of an event carry the same date).  Rows that break a table rule go to
+(copies of an event carry the same date), reading only the date partitions
+the batch touches.  Rows that break a table rule go to
 the quarantine with the rules they break; accepted rows are appended to the
 table partitioned by event_date.  Each write is one Spark job whose files
 become visible at job commit, and a repeated run adds nothing, so a run that
@@ -42,13 +43,34 @@ def quarantine_rules(events: DataFrame, subscriptions: DataFrame, users: DataFra
     return checked.select(*EVENT_COLUMNS, rules.alias("rules"))
 
 
-def _stored_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    present = [p for p in paths if files.exists(spark, p)]
-    if not present:
+def _stored_ids(spark: SparkSession, dates: list, table_path: str, quarantine_path: str) -> DataFrame | None:
+    """(event_date, event_id) already stored for the given days.
+
+    Only the date partitions of those days are read, by path, so the cost
+    depends on the days a batch touches, not on the size of the table.
+    """
+    parts = []
+    if files.exists(spark, table_path):
+        present = [
+            path
+            for path in (f"{table_path}/event_date={d.isoformat()}" for d in dates if d is not None)
+            if files.exists(spark, path)
+        ]
+        if present:
+            parts.append(
+                spark.read.schema(USAGE_EVENTS)
+                .option("basePath", table_path)
+                .parquet(*present)
+                .select("event_date", "event_id")
+            )
+    if files.exists(spark, quarantine_path):
+        parts.append(
+            spark.read.parquet(quarantine_path)
+            .where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
+            .select("event_date", "event_id")
+        )
+    if not parts:
         return None
-    parts = [
-        spark.read.schema(USAGE_EVENTS).parquet(p).select("event_date", "event_id") for p in present
-    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -71,7 +93,9 @@ def append_new_events(
     """Classify a batch of raw events and append the ones not stored yet."""
     spark = batch.sparkSession
     events = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-    stored = _stored_ids(spark, [table_path, quarantine_path])
+    # The distinct days of one batch: a set bounded by the calendar.
+    dates = [r[0] for r in batch.select("event_date").distinct().collect()]
+    stored = _stored_ids(spark, dates, table_path, quarantine_path)
     if stored is not None:
         events = events.join(stored, ["event_date", "event_id"], "left_anti")
     classified = quarantine_rules(events, subscriptions, users).persist()
