@@ -5,19 +5,21 @@ report, the total waste and the category overlaps computed on it, flags the
 active subscriptions with at least half of their seats idle into a new
 snapshot version, and writes the flagged list read back from that version.
 
-Restarts: every output of a run lives in a folder named after the input
-version and the parameters and is written with overwrite, so a restarted run
-replaces what a stopped attempt left instead of adding to it.  The new
-snapshot only becomes visible when its manifest is written; a version left
-without one is never read.  A run finished earlier is recognised by its
-completion record and not repeated, and a stopped run whose new snapshot was
-already published resumes from that snapshot's parent, so flagging is always
-applied to the original input.
+Restarts: the outputs of a run live in a folder named after the input version
+and the parameters, one sub-folder per attempt.  An attempt's completion
+record, written last, marks its outputs as the run's; a restarted run starts a
+fresh attempt and ignores whatever a stopped attempt left, so no report holds
+rows twice and nothing is deleted.  The new snapshot only becomes visible when
+its manifest is written; a version left without one is never read.  A run
+finished earlier is recognised by its completion record and not repeated, and
+a stopped run whose new snapshot was already published resumes from that
+snapshot's parent, so flagging is always applied to the original input.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +47,17 @@ def _run_key(version: int, as_of, days: int) -> str:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _done_record(spark: SparkSession, folder: str) -> dict | None:
-    path = f"{folder}/_run"
-    if not files.is_committed(spark, path):
-        return None
-    return json.loads(spark.read.text(path).first()[0])
+def _done_record(spark: SparkSession, run_root: str) -> dict | None:
+    """The completion record of a finished attempt of the run, if any."""
+    for name in files.list_names(spark, run_root):
+        path = f"{run_root}/{name}/_done"
+        if name.startswith("attempt-") and files.is_committed(spark, path):
+            return json.loads(spark.read.text(path).first()[0])
+    return None
 
 
 def _base_snapshot(store: SnapshotStore, reports_root: str, as_of, days: int) -> Snapshot:
@@ -64,8 +68,7 @@ def _base_snapshot(store: SnapshotStore, reports_root: str, as_of, days: int) ->
     if meta.get("kind") == "audit" and meta.get("as_of") == as_date(as_of).isoformat() and int(
         meta.get("days", -1)
     ) == int(days):
-        folder = f"{reports_root}/{meta['run']}"
-        if _done_record(store.spark, folder) is None:
+        if _done_record(store.spark, f"{reports_root.rstrip('/')}/{meta['run']}") is None:
             # The previous attempt published its snapshot but stopped before
             # finishing: resume it on its own input.
             return store.open(int(meta["parent"]))
@@ -83,13 +86,15 @@ def audit_run(
     as_of = as_date(as_of)
     base = _base_snapshot(store, reports_root, as_of, days)
     key = _run_key(base.version, as_of, days)
-    folder = f"{reports_root.rstrip('/')}/{key}"
-    record = _done_record(spark, folder)
+    run_root = f"{reports_root.rstrip('/')}/{key}"
+    record = _done_record(spark, run_root)
     if record is not None:
         snapshot = store.open(record["snapshot"])
+        folder = record["folder"]
         return AuditResult(
             spark.read.parquet(f"{folder}/flagged_subscriptions"), record["changed"], snapshot, folder
         )
+    folder = f"{run_root}/attempt-{uuid.uuid4().hex[:12]}"
 
     t = base.tables()
     subs, tools, seats, events = (
@@ -119,9 +124,8 @@ def audit_run(
         reports.flagged_subscriptions(new_subs, snapshot.table("tools")), f"{folder}/flagged_subscriptions"
     )
     n_changed = changed.count()
-    spark.createDataFrame(
-        [(json.dumps({"snapshot": snapshot.version, "changed": n_changed}),)], "record string"
-    ).coalesce(1).write.mode("overwrite").text(f"{folder}/_run")
+    record = {"snapshot": snapshot.version, "changed": n_changed, "folder": folder}
+    spark.createDataFrame([(json.dumps(record),)], "record string").coalesce(1).write.text(f"{folder}/_done")
     return AuditResult(flagged.orderBy(F.desc("monthly_cost"), "subscription_id"), n_changed, snapshot, folder)
 
 
@@ -162,7 +166,7 @@ def audit_replay(
         F.lit(UNDER_REVIEW).alias("new_status"),
         F.col("flagged_on").alias("changed_on"),
     )
-    history.write.mode("overwrite").parquet(history_path)
+    history.write.parquet(history_path)
     written = store.spark.read.parquet(history_path)
     final = transitions.flag_idle_subscriptions(subs, written.select("subscription_id"))
     writer = store.begin(base)

@@ -16,7 +16,7 @@ from seatwise.plans import audit, history
 from seatwise.schemas import SUBSCRIPTION_COLUMNS
 from seatwise.sources import ingest, layout, loading
 from seatwise.sources.snapshots import SnapshotStore
-from seatwise.sources.tables import read_table, read_tables, read_tables_job
+from seatwise.sources.tables import read_table, read_tables
 from seatwise.sources.workspace import fresh_folder
 
 
@@ -63,7 +63,7 @@ def dedupe_usage_events(spark: SparkSession, root: str) -> DataFrame:
     """Compact the usage log to one row per event and write it as a new table."""
     (events,) = _t(spark, root, "usage_events")
     path = f"{fresh_folder(spark, 'dedupe_usage_events')}/usage_events.parquet"
-    usage.dedupe_usage_events(events).write.mode("overwrite").parquet(path)
+    usage.dedupe_usage_events(events).write.parquet(path)
     return ingest.read_event_table(spark, path)
 
 
@@ -229,7 +229,7 @@ def flag_idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     base = store.latest()
     subs, seats, events = base.table("subscriptions"), base.table("subscription_seats"), base.table("usage_events")
     candidates = usage.review_candidates(seats, events)
-    transitions.flag_dry_run(subs, candidates).write.mode("overwrite").parquet(f"{folder}/changed")
+    transitions.flag_dry_run(subs, candidates).write.parquet(f"{folder}/changed")
     writer = store.begin(base)
     writer.write("subscriptions", transitions.flag_idle_subscriptions(subs, candidates))
     snapshot = writer.commit(kind="flag", changed=spark.read.parquet(f"{folder}/changed").count())
@@ -258,7 +258,7 @@ def remove_seats(spark: SparkSession, root: str) -> DataFrame:
     writer = store.begin(base)
     writer.write("subscription_seats", result.seats)
     writer.write("subscriptions", result.subscriptions)
-    result.emptied.write.mode("overwrite").parquet(f"{folder}/emptied_subscriptions")
+    result.emptied.write.parquet(f"{folder}/emptied_subscriptions")
     return writer.commit(kind="remove_seats").table("subscriptions")
 
 
@@ -287,8 +287,8 @@ def provision_seats(spark: SparkSession, root: str) -> DataFrame:
     subs, updates, users = _t(spark, root, "subscriptions", "subscription_updates", "users")
     folder = fresh_folder(spark, "provision_seats")
     result = changes.provision_seats(subs, updates, users, DEFAULT_AS_OF)
-    result.seats.write.mode("overwrite").parquet(f"{folder}/subscription_seats.parquet")
-    result.subscriptions.write.mode("overwrite").parquet(f"{folder}/subscriptions.parquet")
+    result.seats.write.parquet(f"{folder}/subscription_seats.parquet")
+    result.subscriptions.write.parquet(f"{folder}/subscriptions.parquet")
     return spark.read.parquet(f"{folder}/subscription_seats.parquet")
 
 
@@ -306,10 +306,6 @@ def audit_replay(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- loading ------------------------------------------------------------
 
-def read_tables_with_views(spark: SparkSession, root: str) -> DataFrame:
-    return read_tables_job(spark, root)
-
-
 def load_if_empty(spark: SparkSession, root: str) -> DataFrame:
     """Load the tables into a new, empty store; a second load would be skipped."""
     store = SnapshotStore(spark, f"{fresh_folder(spark, 'load_if_empty')}/store")

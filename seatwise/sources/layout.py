@@ -25,14 +25,13 @@ def cluster_events(events: DataFrame, path: str, buckets: int, table_name: str |
     order = [*SEAT_KEY, "event_date"]
     if table_name:
         (
-            rows.write.mode("overwrite")
-            .bucketBy(buckets, *SEAT_KEY)
+            rows.write.bucketBy(buckets, *SEAT_KEY)
             .sortBy(*order)
             .option("path", path)
             .saveAsTable(table_name)
         )
         return spark.table(table_name).select(*EVENT_COLUMNS)
-    rows.repartition(buckets, *SEAT_KEY).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    rows.repartition(buckets, *SEAT_KEY).sortWithinPartitions(*order).write.parquet(path)
     from seatwise.schemas import USAGE_EVENTS
 
     return spark.read.schema(USAGE_EVENTS).parquet(path)

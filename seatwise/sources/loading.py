@@ -76,7 +76,7 @@ def append_subscriptions(store: SnapshotStore, updates: DataFrame, violations_pa
     subs = tables["subscriptions"]
     batch = append_batch(subs, updates)
     violations = batch_violations(batch, subs, tables["teams"], tables["tools"])
-    violations.write.mode("overwrite").parquet(violations_path)
+    violations.write.parquet(violations_path)
     found = store.spark.read.parquet(violations_path)
     if not found.isEmpty():
         return AppendResult(False, found, latest)

@@ -63,7 +63,7 @@ class SnapshotWriter:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = table_path(self.folder, name)
-        writer = df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite")
+        writer = df.select(*SCHEMAS[name].fieldNames()).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -73,7 +73,7 @@ class SnapshotWriter:
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows to a table: only the new rows are written, next to the old files."""
         path = table_path(f"{self.folder}/appended", name)
-        df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+        df.select(*SCHEMAS[name].fieldNames()).write.parquet(path)
         self.locations[name] = _as_list(self.locations.get(name, [])) + [path]
         return path
 
@@ -92,7 +92,7 @@ class SnapshotWriter:
         spark = self.store.spark
         spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string").coalesce(
             1
-        ).write.mode("overwrite").text(f"{self.folder}/manifest")
+        ).write.text(f"{self.folder}/manifest")
         return Snapshot(spark, self.version, self.folder, dict(self.locations), meta)
 
 

@@ -2,9 +2,9 @@
 
 The per-seat maximum is a streaming aggregation whose state lives in the
 checkpoint folder and survives restarts; a late event older than the current
-value changes nothing.  Each micro-batch writes the rows it updated into its
-own folder; the current value of a seat is the maximum over all folders,
-which is the same whatever batches were replayed.
+value changes nothing.  Each micro-batch appends the rows it updated; the
+current value of a seat is the maximum over all appended rows, which is the
+same whether or not a batch was replayed after a failure.
 """
 
 from __future__ import annotations
@@ -18,14 +18,19 @@ from seatwise.operators.reports import by_waste, idle_report
 from seatwise.operators.usage import seat_pairs
 from seatwise.schemas import SEAT_KEY
 from seatwise.sources import files
-from seatwise.streaming.sources import batch_folder
 
 K = SEAT_KEY
 
 
-def _start(df: DataFrame, out_root: str, checkpoint_path: str, mode: str, processing_time=None) -> StreamingQuery:
+def start_appending(df: DataFrame, out_root: str, checkpoint_path: str, mode: str, processing_time=None) -> StreamingQuery:
+    """Run a stream that appends each micro-batch's rows below `out_root`.
+
+    Used for outputs that repeated rows cannot change (maxima, sets, latest
+    values), so a batch replayed after a failure needs no clean-up.
+    """
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out_root, batch_id))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_root)
 
     writer = (
         df.writeStream.outputMode(mode)
@@ -45,7 +50,7 @@ def start_seat_last_used(
         .groupBy(*K)
         .agg(F.max("event_date").alias("last_used_date"))
     )
-    return _start(latest, state_path, checkpoint_path, "update", processing_time)
+    return start_appending(latest, state_path, checkpoint_path, "update", processing_time)
 
 
 def current_seat_last_used(spark: SparkSession, seats: DataFrame, state_path: str) -> DataFrame:
@@ -74,7 +79,7 @@ def start_recent_use(
         .select(*K)
         .dropDuplicates(K)
     )
-    return _start(used, used_path, checkpoint_path, "append", processing_time)
+    return start_appending(used, used_path, checkpoint_path, "append", processing_time)
 
 
 def current_idle_subscriptions(

@@ -20,5 +20,5 @@ def table_stream(spark: SparkSession, name: str, landing_path: str, files_per_ba
 
 
 def batch_folder(root: str, batch_id: int) -> str:
-    """Output folder of one micro-batch; a replayed batch overwrites its own folder."""
+    """Output folder name of one micro-batch, sortable by batch id."""
     return f"{root.rstrip('/')}/batch={batch_id:012d}"

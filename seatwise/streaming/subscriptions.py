@@ -2,15 +2,16 @@
 
 Both streams are reduced by a stateful operator (latest change per
 subscription; distinct removed pairs) whose state survives restarts in the
-checkpoint folder.  Each micro-batch writes its rows into its own folder, and
-the current tables are merged on read from the starting tables and all
-folders.  Taking the latest change, or the union of removed pairs, is
+checkpoint folder.  Each micro-batch appends its rows, and the current tables
+are merged on read from the starting tables and all appended rows.  Taking the latest change, or the union of removed pairs, is
 insensitive to arrival order and to replayed batches, so each change and each
 request takes effect once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +20,7 @@ from seatwise.operators.changes import latest_changes, upsert_subscriptions
 from seatwise.operators.transitions import SeatRemoval, remove_seats
 from seatwise.schemas import SCHEMAS, SEAT_KEY, SUBSCRIPTION_UPDATES
 from seatwise.sources import files
-from seatwise.streaming.seat_usage import _start
+from seatwise.streaming.seat_usage import start_appending
 from seatwise.streaming.sources import batch_folder
 
 
@@ -31,7 +32,7 @@ def start_subscription_upserts(
     latest = stream.groupBy("subscription_id").agg(
         F.max_by(F.struct(*cols), F.struct("changed_at", "change_id")).alias("_row")
     ).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    return _start(latest, changes_path, checkpoint_path, "update", processing_time)
+    return start_appending(latest, changes_path, checkpoint_path, "update", processing_time)
 
 
 def current_subscriptions(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
@@ -55,18 +56,20 @@ def start_seat_removals(
 
     With `tables_path`, each micro-batch also writes the remaining seats and
     the subscriptions after all removals so far into its own batch folder
-    there; `latest_tables` reads the newest complete one.
+    there; `latest_tables` reads the newest complete one.  Folders of a batch
+    replayed after a failure hold the same tables.
     """
     pairs = stream.select(*SEAT_KEY).dropDuplicates(SEAT_KEY)
     if tables_path is None:
-        return _start(pairs, removed_path, checkpoint_path, "append", processing_time)
+        return start_appending(pairs, removed_path, checkpoint_path, "append", processing_time)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(removed_path, batch_id))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(removed_path)
         result = current_after_removals(batch.sparkSession, subscriptions, seats, removed_path)
-        out = batch_folder(tables_path, batch_id)
-        result.seats.write.mode("overwrite").parquet(f"{out}/subscription_seats")
-        result.subscriptions.write.mode("overwrite").parquet(f"{out}/subscriptions")
+        # A fresh folder per attempt: a replayed batch writes beside, not over, an earlier attempt.
+        out = f"{batch_folder(tables_path, batch_id)}-{uuid.uuid4().hex[:8]}"
+        result.seats.write.parquet(f"{out}/subscription_seats")
+        result.subscriptions.write.parquet(f"{out}/subscriptions")
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint_path

@@ -38,14 +38,17 @@ def test_restart_after_partial_attempt(spark, scratch):
     store = _store(spark, scratch, t)
     base = store.latest()
     key = audit._run_key(base.version, edge.AS_OF, edge.DAYS)
-    folder = f"{scratch}/reports/{key}"
+    stopped = f"{scratch}/reports/{key}/attempt-stopped"
     # A stopped attempt: a report holding rows twice and an unpublished snapshot.
     idle = reports.idle_subscriptions(t["subscriptions"], t["tools"], t["subscription_seats"], t["usage_events"], edge.AS_OF, edge.DAYS)
-    idle.unionAll(idle).write.mode("overwrite").parquet(f"{folder}/idle_subscriptions")
+    idle.unionAll(idle).write.parquet(f"{stopped}/idle_subscriptions")
     store.begin(base).write("subscriptions", t["subscriptions"].withColumn("status", F.lit("UNDER_REVIEW")))
     result = audit.audit_run(store, f"{scratch}/reports", edge.AS_OF, edge.DAYS)
     assert [r.subscription_id for r in result.flagged.collect()] == [1, 3, 6]
-    assert spark.read.parquet(f"{folder}/idle_subscriptions").count() == 5
+    assert result.run_folder != stopped
+    assert spark.read.parquet(f"{result.run_folder}/idle_subscriptions").count() == 5
+    again = audit.audit_run(store, f"{scratch}/reports", edge.AS_OF, edge.DAYS)
+    assert again.changed == 0
 
 
 def test_restart_after_snapshot_was_published(spark, scratch):
