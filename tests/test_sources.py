@@ -67,3 +67,22 @@ def test_jdbc_settings_fail_clearly():
         jdbc.Slicing("event_id", 10, 1, 4)
     with pytest.raises(ValueError):
         jdbc.Slicing("event_id", 1, 10, 0)
+
+
+def test_read_tables_registers_tables_and_views(spark, data_dir):
+    from seatwise.sources.tables import read_tables_job
+
+    counts = {r.table_name: r.n_rows for r in read_tables_job(spark, f"{data_dir}/sf0.001").collect()}
+    assert list(counts) == list(AUDIT_TABLES)
+    assert spark.sql("SELECT count(*) FROM usage_events").first()[0] == counts["usage_events"]
+    seats = spark.sql("SELECT count(*) FROM seat_last_used").first()[0]
+    assert seats == spark.sql("SELECT count(DISTINCT subscription_id, user_id) FROM subscription_seats").first()[0]
+    assert spark.sql("SELECT * FROM active_idle_subscriptions").columns[-1] == "seats_with_no_recent_use"
+
+
+def test_recommended_settings_scale_with_cores():
+    from seatwise.session import recommended_settings
+
+    small, large = recommended_settings(8), recommended_settings(8000)
+    assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
