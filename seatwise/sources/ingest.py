@@ -100,13 +100,16 @@ def append_new_events(
         events = events.join(stored, ["event_date", "event_id"], "left_anti")
     classified = quarantine_rules(events, subscriptions, users).persist()
     try:
-        quarantined = classified.where(F.size("rules") > 0)
-        if not quarantined.isEmpty():
-            quarantined.write.mode("append").parquet(quarantine_path)
+        # Rows per outcome (at most two rows): empty writes are skipped, since
+        # an empty partitioned write would leave a file beside the date folders.
+        outcome = {
+            r["_quarantined"]: r["count"]
+            for r in classified.groupBy((F.size("rules") > 0).alias("_quarantined")).count().collect()
+        }
+        if outcome.get(True):
+            classified.where(F.size("rules") > 0).write.mode("append").parquet(quarantine_path)
         accepted = classified.where(F.size("rules") == 0).select(*EVENT_COLUMNS)
-        # An empty partitioned write would leave a file beside the date
-        # folders, so it is skipped.
-        if not accepted.isEmpty():
+        if outcome.get(False):
             # Range-partition on (event_date, event_id): each task writes a
             # contiguous run of dates, so a date partition gets few files, and
             # a date holding many events is still split across tasks.
