@@ -106,3 +106,20 @@ def test_cutoff_day_is_recent_use(spark):
     )
     row = usage.seat_idle_counts(seats, events, day, 60).first()
     assert (row.total_seats, row.idle_seats) == (2, 1)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, t):
+    from seatwise.operators.usage import delivery_lag_profile, late_usage_corrections
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        late_utc = sorted(late_usage_corrections(t["subscription_seats"], t["usage_events"]).collect())
+        lag_utc = delivery_lag_profile(t["usage_events"], "UTC").collect()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        late_far = sorted(late_usage_corrections(t["subscription_seats"], t["usage_events"]).collect())
+        lag_far = delivery_lag_profile(t["usage_events"], "Pacific/Kiritimati").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert late_utc == late_far
+    assert lag_utc == lag_far
