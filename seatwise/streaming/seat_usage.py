@@ -41,12 +41,31 @@ def start_appending(df: DataFrame, out_root: str, checkpoint_path: str, mode: st
     return writer.start()
 
 
+def _seated(stream: DataFrame, seats: DataFrame | None) -> DataFrame:
+    """Keep only events of seat pairs, so streaming state is bounded by the seat table.
+
+    A stream-static semi-join: events of pairs without a seat contribute
+    nothing to last use, and pings from accounts without seats (integration
+    accounts) never enter the state.
+    """
+    if seats is None:
+        return stream
+    return stream.join(seat_pairs(seats), K, "left_semi")
+
+
 def start_seat_last_used(
-    stream: DataFrame, state_path: str, checkpoint_path: str, processing_time: str | None = None
+    stream: DataFrame,
+    state_path: str,
+    checkpoint_path: str,
+    processing_time: str | None = None,
+    seats: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Maintain the latest event_date of every (subscription_id, user_id) pair."""
+    """Maintain the latest event_date of every (subscription_id, user_id) pair.
+
+    With `seats`, only seat pairs are kept in the state.
+    """
     latest = (
-        stream.where(F.col("user_id").isNotNull())
+        _seated(stream.where(F.col("user_id").isNotNull()), seats)
         .groupBy(*K)
         .agg(F.max("event_date").alias("last_used_date"))
     )
@@ -71,11 +90,15 @@ def start_recent_use(
     as_of=DEFAULT_AS_OF,
     days: int = DEFAULT_DAYS,
     processing_time: str | None = None,
+    seats: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Maintain the set of pairs used on or after the cutoff (stateful distinct)."""
+    """Maintain the set of pairs used on or after the cutoff (stateful distinct).
+
+    With `seats`, only seat pairs are kept in the state.
+    """
     cutoff = cutoff_date(as_of, days)
     used = (
-        stream.where(F.col("user_id").isNotNull() & (F.col("event_date") >= F.lit(cutoff)))
+        _seated(stream.where(F.col("user_id").isNotNull() & (F.col("event_date") >= F.lit(cutoff))), seats)
         .select(*K)
         .dropDuplicates(K)
     )

@@ -48,7 +48,8 @@ def test_seat_last_used_stream_with_late_and_repeated_events(spark, scratch):
     rows = event_rows(spark)
     # Out of order: newest first, then older ones, then copies.
     landing = land(spark, scratch, "usage_events", [rows[::-1][:4], rows[::-1][4:], rows[:3]])
-    q = start_seat_last_used(table_stream(spark, "usage_events", landing), f"{scratch}/state", f"{scratch}/ckpt")
+    q = start_seat_last_used(table_stream(spark, "usage_events", landing), f"{scratch}/state", f"{scratch}/ckpt",
+                             seats=t["subscription_seats"])
     q.awaitTermination()
     got = current_seat_last_used(spark, t["subscription_seats"], f"{scratch}/state")
     assert sorted(got.collect()) == sorted(seat_last_used(t["subscription_seats"], t["usage_events"]).collect())
