@@ -91,8 +91,9 @@ def audit_run(
     if record is not None:
         snapshot = store.open(record["snapshot"])
         folder = record["folder"]
+        flagged = spark.read.parquet(f"{folder}/flagged_subscriptions")
         return AuditResult(
-            spark.read.parquet(f"{folder}/flagged_subscriptions"), record["changed"], snapshot, folder
+            flagged.orderBy(F.desc("monthly_cost"), "subscription_id"), record["changed"], snapshot, folder
         )
     folder = f"{run_root}/attempt-{uuid.uuid4().hex[:12]}"
 
@@ -130,10 +131,13 @@ def audit_run(
 
 
 def _published_for(store: SnapshotStore, key: str) -> Snapshot | None:
-    for version in reversed(store.complete_versions()):
-        snap = store.open(version)
-        if (snap.meta or {}).get("run") == key:
-            return snap
+    """The snapshot an earlier attempt of this run published, if any.
+
+    With a single writer, such a snapshot can only be the latest version.
+    """
+    latest = store.latest()
+    if latest is not None and (latest.meta or {}).get("run") == key:
+        return latest
     return None
 
 
