@@ -193,3 +193,32 @@ def provision_seats(subscriptions: DataFrame, updates: DataFrame, users: DataFra
         "seats_purchased", F.coalesce(F.col("_n"), F.lit(0)).cast("int")
     ).select(*SUBSCRIPTION_COLUMNS)
     return Provisioning(seats, sized)
+
+
+def renumber_new_subscriptions(
+    subscriptions: DataFrame, updates: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """The feed's new subscriptions under ids continuing after the largest id in use.
+
+    Each new subscription takes the id `assign_keys` gives its latest change;
+    feed_subscription_id keeps the id it carried in the feed, so that child
+    rows written against it (provisioned seats) are re-pointed with one join.
+    """
+    keys = assign_keys(subscriptions, updates, partitions)
+    new = new_subscription_changes(subscriptions, updates)
+    return new.join(keys, "change_id").select(
+        F.col("new_id").alias("subscription_id"),
+        *[c for c in SUBSCRIPTION_COLUMNS if c != "subscription_id"],
+        F.col("subscription_id").alias("feed_subscription_id"),
+    )
+
+
+def repoint_children(children: DataFrame, renumbered: DataFrame) -> DataFrame:
+    """Replace the feed's subscription ids of child rows with the new ids."""
+    mapping = renumbered.select(
+        F.col("feed_subscription_id").alias("subscription_id"), F.col("subscription_id").alias("_new_id")
+    )
+    cols = children.columns
+    return children.join(mapping, "subscription_id").select(
+        *[F.col("_new_id").alias(c) if c == "subscription_id" else F.col(c) for c in cols]
+    )

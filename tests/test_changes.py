@@ -96,3 +96,21 @@ def test_provision_seats_for_new_subscriptions(spark):
     assert seats == [(8, 1), (8, 2), (8, 3), (8, 4)]
     sized = {r.subscription_id: r.seats_purchased for r in result.subscriptions.collect()}
     assert sized == {8: 4, 9: 0}
+
+
+def test_renumbered_subscriptions_and_their_seats(spark):
+    t = edge.tables(spark)
+    updates = feed(spark, [
+        (50, 900, 1, 5, None, "10.00", 1, "ACTIVE", 1),
+        (51, 901, 2, 5, None, "20.00", 1, "ACTIVE", 0),
+        (52, 900, 1, 5, "Pro", "12.00", 1, "ACTIVE", 2),   # later change of 900
+    ])
+    renumbered = changes.renumber_new_subscriptions(t["subscriptions"], updates, partitions=2)
+    rows = {r.feed_subscription_id: r for r in renumbered.collect()}
+    # Changes in order: 51 (8), 50 (9), 52 (10); each subscription takes its latest change's id.
+    assert rows[901].subscription_id == 8 and rows[900].subscription_id == 10
+    assert rows[900].plan_name == "Pro"
+    seats = changes.provision_seats(t["subscriptions"], updates, t["users"], "2024-07-01").seats
+    moved = changes.repoint_children(seats, renumbered)
+    assert sorted({r.subscription_id for r in moved.collect()}) == [8, 10]
+    assert moved.count() == seats.count()

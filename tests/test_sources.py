@@ -86,3 +86,21 @@ def test_recommended_settings_scale_with_cores():
     small, large = recommended_settings(8), recommended_settings(8000)
     assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_jdbc_reads_are_typed_and_every_table_is_sliced(spark):
+    raw = spark.createDataFrame([(1, "7", 3, "ACTIVE ", 1.5)], "team_id int, tool_id string, x int, status string, monthly_cost double")
+    typed = jdbc.typed(
+        raw.select(
+            F.col("x").alias("subscription_id"), "team_id", "tool_id", F.lit(None).cast("string").alias("plan_name"),
+            "monthly_cost", F.lit(2).alias("seats_purchased"), F.lit("2024-01-01").alias("start_date"), "status",
+        ),
+        "subscriptions",
+    )
+    from seatwise.schemas import SCHEMAS
+
+    assert [(f.name, f.dataType) for f in typed.schema] == [(f.name, f.dataType) for f in SCHEMAS["subscriptions"]]
+    assert typed.first().status == "ACTIVE "
+    with pytest.raises(ValueError, match="slicing"):
+        jdbc.read_tables(spark, {"url": "jdbc:x://h/db", "user": "u", "password": "p"},
+                         {"teams": jdbc.Slicing("team_id", 1, 10, 2)})
