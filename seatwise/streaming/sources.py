@@ -17,8 +17,3 @@ def table_stream(spark: SparkSession, name: str, landing_path: str, files_per_ba
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_path)
     )
-
-
-def batch_folder(root: str, batch_id: int) -> str:
-    """Output folder name of one micro-batch, sortable by batch id."""
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"

@@ -10,7 +10,6 @@ request takes effect once.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from seatwise.operators.transitions import SeatRemoval, remove_seats
 from seatwise.schemas import SCHEMAS, SEAT_KEY, SUBSCRIPTION_UPDATES
 from seatwise.sources import files
 from seatwise.streaming.seat_usage import start_appending
-from seatwise.streaming.sources import batch_folder
 
 
 def start_subscription_upserts(
@@ -47,29 +45,32 @@ def start_seat_removals(
     stream: DataFrame,
     removed_path: str,
     checkpoint_path: str,
-    subscriptions: DataFrame | None = None,
     seats: DataFrame | None = None,
-    tables_path: str | None = None,
+    emptied_path: str | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Record every distinct (subscription_id, user_id) pair whose removal was requested.
 
-    With `tables_path`, each micro-batch also writes the remaining seats and
-    the subscriptions after all removals so far into its own batch folder
-    there; `latest_tables` reads the newest complete one.  Folders of a batch
-    replayed after a failure hold the same tables.
+    The stateful de-duplication emits each pair once, however often it is
+    requested.  With `seats` and `emptied_path`, each micro-batch also appends
+    the subscriptions it emptied: only the subscriptions named in the batch
+    are checked, so the per-batch work is a read of the seat table and small
+    appends, never a rewrite of it.  The remaining seats and the new
+    subscriptions are written by `publish_after_removals`.
     """
     pairs = stream.select(*SEAT_KEY).dropDuplicates(SEAT_KEY)
-    if tables_path is None:
+    if seats is None or emptied_path is None:
         return start_appending(pairs, removed_path, checkpoint_path, "append", processing_time)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(removed_path)
-        result = current_after_removals(batch.sparkSession, subscriptions, seats, removed_path)
-        # A fresh folder per attempt: a replayed batch writes beside, not over, an earlier attempt.
-        out = f"{batch_folder(tables_path, batch_id)}-{uuid.uuid4().hex[:8]}"
-        result.seats.write.parquet(f"{out}/subscription_seats")
-        result.subscriptions.write.parquet(f"{out}/subscriptions")
+        touched = batch.select("subscription_id").distinct()
+        held = seats.select(*SEAT_KEY).distinct().join(touched, "subscription_id", "left_semi")
+        removed = spark.read.parquet(removed_path).select(*SEAT_KEY).distinct()
+        kept = held.join(removed, SEAT_KEY, "left_anti").select("subscription_id").distinct()
+        emptied = held.select("subscription_id").distinct().join(kept, "subscription_id", "left_anti")
+        emptied.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(emptied_path)
 
     writer = pairs.writeStream.outputMode("append").foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint_path
@@ -78,17 +79,26 @@ def start_seat_removals(
     return writer.start()
 
 
-def latest_tables(spark: SparkSession, tables_path: str) -> dict[str, DataFrame]:
-    """Remaining seats and subscriptions written by the newest fully written batch."""
-    batches = [n for n in files.list_names(spark, tables_path) if n.startswith("batch=")]
-    for name in sorted(batches, reverse=True):
-        folder = f"{tables_path}/{name}"
-        if files.is_committed(spark, f"{folder}/subscriptions"):
-            return {
-                "subscription_seats": spark.read.schema(SCHEMAS["subscription_seats"]).parquet(f"{folder}/subscription_seats"),
-                "subscriptions": spark.read.schema(SCHEMAS["subscriptions"]).parquet(f"{folder}/subscriptions"),
-            }
-    raise FileNotFoundError(f"no complete batch under {tables_path}")
+def publish_after_removals(
+    spark: SparkSession, subscriptions: DataFrame, seats: DataFrame, removed_path: str, out_path: str
+) -> dict[str, DataFrame]:
+    """Write the remaining seats and the subscriptions after every removal recorded so far.
+
+    `out_path` must be a new folder; run it at the end of the input or on any
+    schedule, independently of the trigger interval.
+    """
+    result = current_after_removals(spark, subscriptions, seats, removed_path)
+    result.seats.write.parquet(f"{out_path}/subscription_seats")
+    result.subscriptions.write.parquet(f"{out_path}/subscriptions")
+    return {
+        "subscription_seats": spark.read.schema(SCHEMAS["subscription_seats"]).parquet(f"{out_path}/subscription_seats"),
+        "subscriptions": spark.read.schema(SCHEMAS["subscriptions"]).parquet(f"{out_path}/subscriptions"),
+    }
+
+
+def emptied_so_far(spark: SparkSession, emptied_path: str) -> DataFrame:
+    """Subscriptions that lost their last seat to a recorded removal."""
+    return spark.read.parquet(emptied_path).select("subscription_id").distinct()
 
 
 def current_after_removals(

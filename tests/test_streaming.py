@@ -19,7 +19,8 @@ from seatwise.streaming.seat_usage import (
 from seatwise.streaming.sources import table_stream
 from seatwise.streaming.subscriptions import (
     current_subscriptions,
-    latest_tables,
+    emptied_so_far,
+    publish_after_removals,
     start_seat_removals,
     start_subscription_upserts,
 )
@@ -109,13 +110,14 @@ def test_subscription_upsert_stream_ignores_older_changes(spark, scratch):
 def test_seat_removal_stream_equals_batch(spark, scratch):
     t = edge.tables(spark)
     ts = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-    batches = [[(1, 4, 1, ts)], [(2, 7, 5, ts), (3, 5, 1, ts)], [(4, 4, 1, ts)]]
+    batches = [[(1, 4, 1, ts)], [(2, 7, 5, ts), (3, 5, 1, ts)], [(4, 4, 1, ts), (5, 7, 6, ts)]]
     landing = land(spark, scratch, "seat_removals", batches)
     q = start_seat_removals(table_stream(spark, "seat_removals", landing), f"{scratch}/removed", f"{scratch}/ckpt",
-                            subscriptions=t["subscriptions"], seats=t["subscription_seats"], tables_path=f"{scratch}/tables")
+                            seats=t["subscription_seats"], emptied_path=f"{scratch}/emptied")
     q.awaitTermination()
-    latest = latest_tables(spark, f"{scratch}/tables")
     removals = spark.createDataFrame([r for b in batches for r in b], SCHEMAS["seat_removals"])
     expected = transitions.remove_seats(t["subscriptions"], t["subscription_seats"], removals)
-    assert sorted(latest["subscriptions"].collect()) == sorted(expected.subscriptions.collect())
-    assert sorted(latest["subscription_seats"].collect()) == sorted(expected.seats.collect())
+    assert sorted(r[0] for r in emptied_so_far(spark, f"{scratch}/emptied").collect()) == [4, 7]
+    published = publish_after_removals(spark, t["subscriptions"], t["subscription_seats"], f"{scratch}/removed", f"{scratch}/tables")
+    assert sorted(published["subscriptions"].collect()) == sorted(expected.subscriptions.collect())
+    assert sorted(published["subscription_seats"].collect()) == sorted(expected.seats.collect())
