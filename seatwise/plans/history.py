@@ -256,3 +256,26 @@ def replay_flag_days(
     )
     active = subscriptions.where(has_status(ACTIVE)).select("subscription_id")
     return active.join(first, "subscription_id").select("subscription_id", "flagged_on")
+
+
+def seat_utilisation_history(
+    seats: DataFrame,
+    events: DataFrame,
+    first="2025-08-31",
+    last="2026-06-30",
+    days: int = DEFAULT_DAYS,
+) -> DataFrame:
+    """Per seated subscription and month end: seats, seats used in the window, and the share used.
+
+    A seat counts as used on a month end when it has an event dated in the
+    `days` days up to that day, from the usage known on that day.
+    """
+    counts = idle_counts_by_day(seats, events, month_ends(first, last), days)
+    used = F.col("total_seats") - F.col("idle_seats")
+    return counts.select(
+        "subscription_id",
+        "as_of",
+        "total_seats",
+        used.alias("used_seats"),
+        (used / F.col("total_seats")).cast("double").alias("utilisation"),
+    )

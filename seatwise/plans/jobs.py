@@ -352,3 +352,8 @@ def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def seat_reclaim_plan(spark: SparkSession, root: str) -> DataFrame:
     return reports.seat_reclaim_plan(*_audit_inputs(spark, root), DEFAULT_AS_OF, DEFAULT_DAYS)
+
+
+def seat_utilisation_history(spark: SparkSession, root: str) -> DataFrame:
+    seats, events = _t(spark, root, "subscription_seats", "usage_events")
+    return history.seat_utilisation_history(seats, events, "2025-08-31", "2026-06-30", DEFAULT_DAYS)
