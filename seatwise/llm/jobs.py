@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.llm import mixing, personal_data, secrets
+from seatwise.llm import decontamination, mixing, near_copies, personal_data, secrets, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +28,18 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts per kind and all spans."""
     return secrets.secret_report(_table(spark, root, "documents"))
+
+
+def flag_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items."""
+    return decontamination.benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under the vocabulary in $TOKENIZER_DIR."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), token_counts.read_vocabulary())
+
+
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    return near_copies.near_copies(_table(spark, root, "documents"))
