@@ -7,8 +7,20 @@ The folder holds `documents.parquet` and, where a job needs them,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from seatwise.llm import decontamination, mixing, near_copies, personal_data, secrets, token_counts
+from pyspark.sql import functions as F
+
+from seatwise.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_copies,
+    neighbours,
+    personal_data,
+    quality,
+    secrets,
+    token_counts,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +55,32 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return near_copies.near_copies(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def _fold(folds: int):
+    """A fixed fold for every document, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def identify_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a fifth of them, `held_out`, is not learned from."""
+    docs = _table(spark, root, "documents")
+    models = language.train(language.sequence_counts(docs.where(_fold(5) != 0)))
+    return language.identify(docs, models).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "cross_entropy", "reliable")
+
+
+def select_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document as good text, and whether it is selected."""
+    return quality.resample(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of them, `held_out`, is not learned from."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.train(docs, labels.where(_fold(4) != 2))
+    return toxicity.score_toxicity(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
