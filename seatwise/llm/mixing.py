@@ -67,7 +67,7 @@ def _served(start: Column, size: Column, target: Column) -> Column:
 def queue_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
     weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2,
-    seed: int = 17, rows_per_range: int = 50_000,
+    seed: int = 17, rows_per_range: int = 5_000,
 ) -> DataFrame:
     """One row per document with what the mix takes of it.
 
