@@ -58,8 +58,8 @@ def utc_midnight_after(day) -> Column:
 
 
 def normalized_status(c="status") -> Column:
-    """Status with surrounding spaces removed, in upper case (' Active ' -> 'ACTIVE')."""
-    return F.upper(F.trim(_col(c)))
+    """Status with surrounding white space removed, in upper case (' Active ' -> 'ACTIVE')."""
+    return F.upper(F.btrim(_col(c), F.lit(" \t\n\r\f\x0b\u00a0")))
 
 
 def has_status(value: str, c="status") -> Column:

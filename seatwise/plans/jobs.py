@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.functions.columns import DEFAULT_AS_OF, DEFAULT_DAYS
 from seatwise.operators import approx, changes, checks, overlaps, reports, transitions, usage
 from seatwise.plans import audit, history
-from seatwise.schemas import SUBSCRIPTION_COLUMNS
+from seatwise.schemas import SUBSCRIPTION_COLUMNS, USAGE_EVENTS
 from seatwise.sources import ingest, layout, loading
 from seatwise.sources.snapshots import SnapshotStore
 from seatwise.sources.tables import read_table, read_tables
@@ -64,7 +64,7 @@ def dedupe_usage_events(spark: SparkSession, root: str) -> DataFrame:
     (events,) = _t(spark, root, "usage_events")
     path = f"{fresh_folder(spark, 'dedupe_usage_events')}/usage_events.parquet"
     usage.dedupe_usage_events(events).write.parquet(path)
-    return ingest.read_event_table(spark, path)
+    return spark.read.schema(USAGE_EVENTS).parquet(path)
 
 
 # ---- reports ------------------------------------------------------------
@@ -230,9 +230,10 @@ def flag_idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     subs, seats, events = base.table("subscriptions"), base.table("subscription_seats"), base.table("usage_events")
     candidates = usage.review_candidates(seats, events)
     transitions.flag_dry_run(subs, candidates).write.parquet(f"{folder}/changed")
+    changed = spark.read.parquet(f"{folder}/changed")  # the log is not read again
     writer = store.begin(base)
-    writer.write("subscriptions", transitions.flag_idle_subscriptions(subs, candidates))
-    snapshot = writer.commit(kind="flag", changed=spark.read.parquet(f"{folder}/changed").count())
+    writer.write("subscriptions", transitions.flag_idle_subscriptions(subs, changed))
+    snapshot = writer.commit(kind="flag", changed=changed.count())
     return snapshot.table("subscriptions")
 
 
@@ -319,7 +320,7 @@ def ingest_usage_events(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "ingest_usage_events")
     result = ingest.ingest_usage_events(
         spark, table_path(root, "usage_events"), subs, users,
-        f"{folder}/usage_events", f"{folder}/quarantine",
+        f"{folder}/usage_events",
     )
     return result.accepted
 

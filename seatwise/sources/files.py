@@ -32,3 +32,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a DataFrame write to `path` finished its job commit."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one atomic step."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

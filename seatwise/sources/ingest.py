@@ -1,140 +1,114 @@
 """Ingest of raw usage event files into the event table.
 
 Raw files are read with the declared schema.  Copies of an event (same
-event_id) are kept once, also across runs: the batch is anti-joined with the
-event ids already stored in the table and the quarantine, on
-(event_date, event_id) so that only the matching date partitions are compared
-(copies of an event carry the same date), reading only the date partitions
-the batch touches.  Rows that break a table rule go to
-the quarantine with the rules they break; accepted rows are appended to the
-table partitioned by event_date.  Each write is one Spark job whose files
-become visible at job commit, and a repeated run adds nothing, so a run that
-stopped part way can simply be run again.
+event_id) are kept once, also across runs: events already stored are left out.
+Rows that break a table rule are quarantined with the rules they break.
+
+The table is a folder of batches.  A batch is written in one job, partitioned by
+outcome and event_date, and becomes visible when its name is published, which is
+one atomic step.  Readers never see part of a batch, and a run that stopped
+before publishing can simply be run again.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatwise.schemas import EVENT_COLUMNS, USAGE_EVENTS
 from seatwise.sources import files
 
-QUARANTINE_COLUMNS = EVENT_COLUMNS + ["rules"]
+STORED_EVENTS = T.StructType([*USAGE_EVENTS.fields, T.StructField("rules", T.ArrayType(T.StringType())),
+                              T.StructField("accepted", T.BooleanType())])
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """The rows, written and read back: Spark then knows their size and broadcasts them if they are few."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _unknown(events: DataFrame, parents: DataFrame, key: str, path: str) -> DataFrame:
+    """The values of `key` that no parent row has. Only distinct values are joined, so hot ones are single rows."""
+    values = events.where(F.col(key).isNotNull()).select(key).distinct()
+    return _written(values.join(parents.select(key), key, "left_anti"), path).withColumn(f"_no_{key}", F.lit(True))
 
 
-def quarantine_rules(events: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
-    """The events with `rules`: the table rules each breaks (empty when accepted)."""
-    known_subs = subscriptions.select("subscription_id").distinct().withColumn("_sub", F.lit(True))
-    known_users = users.select("user_id").distinct().withColumn("_user", F.lit(True))
-    checked = events.join(known_subs, "subscription_id", "left").join(known_users, "user_id", "left")
+def quarantine_rules(events: DataFrame, subscriptions: DataFrame, users: DataFrame, work: str) -> DataFrame:
+    """The events with `rules`: the table rules each breaks (empty when accepted). `work` is a new folder."""
+    no_subscription = _unknown(events, subscriptions, "subscription_id", f"{work}/subscriptions")
+    no_user = _unknown(events, users, "user_id", f"{work}/users")
+    checked = events.join(no_subscription, "subscription_id", "left").join(no_user, "user_id", "left")
     rules = F.filter(
         F.array(
             F.when(F.col("user_id").isNull(), F.lit("null:user_id")),
             F.when(F.col("event_type").isNull(), F.lit("null:event_type")),
             F.when(F.length("event_type") > 20, F.lit("width:event_type")),
-            F.when(F.col("_sub").isNull(), F.lit("subscription_id->subscriptions")),
-            F.when(F.col("user_id").isNotNull() & F.col("_user").isNull(), F.lit("user_id->users")),
+            F.when(F.col("_no_subscription_id") | F.col("subscription_id").isNull(), F.lit("subscription_id->subscriptions")),
+            F.when(F.col("_no_user_id"), F.lit("user_id->users")),
         ),
         lambda r: r.isNotNull(),
     )
     return checked.select(*EVENT_COLUMNS, rules.alias("rules"))
 
 
-def _stored_ids(spark: SparkSession, dates: list, table_path: str, quarantine_path: str) -> DataFrame | None:
-    """(event_date, event_id) already stored for the given days.
-
-    Only the date partitions of those days are read, by path, so the cost
-    depends on the days a batch touches, not on the size of the table.
-    """
-    parts = []
-    if files.exists(spark, table_path):
-        present = [
-            path
-            for path in (f"{table_path}/event_date={d.isoformat()}" for d in dates if d is not None)
-            if files.exists(spark, path)
-        ]
-        if present:
-            parts.append(
-                spark.read.schema(USAGE_EVENTS)
-                .option("basePath", table_path)
-                .parquet(*present)
-                .select("event_date", "event_id")
-            )
-    if files.exists(spark, quarantine_path):
-        parts.append(
-            spark.read.parquet(quarantine_path)
-            .where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
-            .select("event_date", "event_id")
-        )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-@dataclass
-class IngestResult:
-    accepted: DataFrame
-    quarantined: DataFrame
+def _read_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    """All published rows, accepted or not; no rows if nothing was published."""
+    names = files.list_names(spark, f"{table_path}/_published")
+    if not names:
+        return spark.createDataFrame([], STORED_EVENTS)
+    paths = [f"{table_path}/batch={name}" for name in names]
+    return spark.read.schema(STORED_EVENTS).option("basePath", table_path).parquet(*paths)
 
 
-def append_new_events(
-    batch: DataFrame,
-    subscriptions: DataFrame,
-    users: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-) -> None:
+def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFrame, table_path: str) -> None:
     """Classify a batch of raw events and append the ones not stored yet."""
     spark = batch.sparkSession
+    name = uuid.uuid4().hex
+    work = f"{table_path}/_work/{name}"
     events = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-    # The distinct days of one batch: a set bounded by the calendar.
-    dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-    stored = _stored_ids(spark, dates, table_path, quarantine_path)
-    if stored is not None:
-        events = events.join(stored, ["event_date", "event_id"], "left_anti")
-    classified = quarantine_rules(events, subscriptions, users).persist()
-    try:
-        # Rows per outcome (at most two rows): empty writes are skipped, since
-        # an empty partitioned write would leave a file beside the date folders.
-        outcome = {
-            r["_quarantined"]: r["count"]
-            for r in classified.groupBy((F.size("rules") > 0).alias("_quarantined")).count().collect()
-        }
-        if outcome.get(True):
-            classified.where(F.size("rules") > 0).write.mode("append").parquet(quarantine_path)
-        accepted = classified.where(F.size("rules") == 0).select(*EVENT_COLUMNS)
-        if outcome.get(False):
-            # Range-partition on (event_date, event_id): each task writes a
-            # contiguous run of dates, so a date partition gets few files, and
-            # a date holding many events is still split across tasks.
-            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            accepted.repartitionByRange(n, "event_date", "event_id").write.mode("append").partitionBy(
-                "event_date"
-            ).parquet(table_path)
-    finally:
-        classified.unpersist()
+    if files.list_names(spark, f"{table_path}/_published"):
+        # Copies share their day, so only the batch's days (bounded by the calendar) are read, and
+        # of their ids only those that the batch repeats are kept.
+        days = [r[0] for r in batch.select("event_date").distinct().collect()]
+        stored = _read_batches(spark, table_path).where(F.col("event_date").isin(days) | F.col("event_date").isNull())
+        repeated = stored.select("event_id").join(batch.select("event_id"), "event_id", "left_semi")
+        events = events.join(_written(repeated, f"{work}/repeated"), "event_id", "left_anti")
+    path = f"{table_path}/batch={name}"
+    (
+        quarantine_rules(events, subscriptions, users, work)
+        .withColumn("accepted", F.size("rules") == 0)
+        .hint("rebalance", "accepted", "event_date")  # few files a day, large days split
+        .write.partitionBy("accepted", "event_date").parquet(path)
+    )
+    if any(entry.startswith("accepted=") for entry in files.list_names(spark, path)):  # else nothing was new
+        files.create_empty(spark, f"{table_path}/_published/{name}")
 
 
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(USAGE_EVENTS).parquet(table_path).select(*EVENT_COLUMNS)
+    """The accepted events."""
+    return _read_batches(spark, table_path).where("accepted").select(*EVENT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rejected events with the rules they break."""
+    return _read_batches(spark, table_path).where("not accepted").select(*EVENT_COLUMNS, "rules")
+
+
+@dataclass
+class IngestResult:
+    accepted: DataFrame
+    quarantined: DataFrame
 
 
 def ingest_usage_events(
-    spark: SparkSession,
-    raw_path: str,
-    subscriptions: DataFrame,
-    users: DataFrame,
-    table_path: str,
-    quarantine_path: str,
+    spark: SparkSession, raw_path: str, subscriptions: DataFrame, users: DataFrame, table_path: str
 ) -> IngestResult:
     """Load raw usage event files (typed read, no inference) into the event table."""
     raw = spark.read.schema(USAGE_EVENTS).parquet(raw_path)
-    append_new_events(raw, subscriptions, users, table_path, quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path) if files.exists(spark, quarantine_path) else None
-    return IngestResult(read_event_table(spark, table_path), quarantined)
+    append_new_events(raw, subscriptions, users, table_path)
+    return IngestResult(read_event_table(spark, table_path), read_quarantine(spark, table_path))

@@ -25,7 +25,8 @@ def cluster_events(events: DataFrame, path: str, buckets: int, table_name: str |
     order = [*SEAT_KEY, "event_date"]
     if table_name:
         (
-            rows.write.bucketBy(buckets, *SEAT_KEY)
+            rows.repartition(buckets, *SEAT_KEY)  # one file for each bucket
+            .write.bucketBy(buckets, *SEAT_KEY)
             .sortBy(*order)
             .option("path", path)
             .saveAsTable(table_name)

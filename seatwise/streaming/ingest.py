@@ -20,13 +20,12 @@ def start_usage_ingest(
     subscriptions: DataFrame,
     users: DataFrame,
     table_path: str,
-    quarantine_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new_events(batch, subscriptions, users, table_path, quarantine_path)
+        append_new_events(batch, subscriptions, users, table_path)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(

@@ -38,7 +38,7 @@ def test_reload_replaces_everything(spark, data_dir, scratch):
 def test_ingest_twice_adds_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     t = read_tables(spark, root)
-    args = (spark, table_path(root, "usage_events"), t["subscriptions"], t["users"], f"{scratch}/events", f"{scratch}/quarantine")
+    args = (spark, table_path(root, "usage_events"), t["subscriptions"], t["users"], f"{scratch}/events")
     first = ingest.ingest_usage_events(*args)
     n_acc, n_q = first.accepted.count(), first.quarantined.count()
     second = ingest.ingest_usage_events(*args)
@@ -48,6 +48,43 @@ def test_ingest_twice_adds_nothing(spark, data_dir, scratch):
     assert first.accepted.select("event_id").distinct().count() == n_acc
 
 
+def test_ingest_without_accepted_rows_gives_an_empty_table(spark, data_dir, scratch):
+    t = read_tables(spark, f"{data_dir}/sf0.001")
+    none = t["usage_events"].limit(0)
+    ingest.append_new_events(none, t["subscriptions"], t["users"], f"{scratch}/events")
+    assert ingest.read_event_table(spark, f"{scratch}/events").collect() == []
+    broken = t["usage_events"].limit(5).withColumn("event_type", F.lit(None).cast("string"))
+    ingest.append_new_events(broken, t["subscriptions"], t["users"], f"{scratch}/events")
+    assert ingest.read_event_table(spark, f"{scratch}/events").collect() == []
+    assert ingest.read_quarantine(spark, f"{scratch}/events").count() == broken.select("event_id").distinct().count()
+
+
+def test_a_batch_is_invisible_until_it_is_published(spark, data_dir, scratch, monkeypatch):
+    t = read_tables(spark, f"{data_dir}/sf0.001")
+    args = (t["usage_events"], t["subscriptions"], t["users"], f"{scratch}/events")
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest.files, "create_empty", stop)
+        with pytest.raises(RuntimeError):
+            ingest.append_new_events(*args)
+    assert ingest.read_event_table(spark, f"{scratch}/events").isEmpty()
+    ingest.append_new_events(*args)
+    rows = ingest.read_event_table(spark, f"{scratch}/events").count() + ingest.read_quarantine(spark, f"{scratch}/events").count()
+    assert rows == t["usage_events"].select("event_id").distinct().count()
+
+
+def test_cluster_events_writes_one_file_per_bucket(spark, data_dir, scratch):
+    t = read_tables(spark, f"{data_dir}/sf0.001")
+    t["usage_events"].repartition(6).write.parquet(f"{scratch}/many")
+    many = spark.read.parquet(f"{scratch}/many")
+    clustered = layout.cluster_events(many, f"{scratch}/clustered", 4, table_name="events_one_file_test")
+    assert len(clustered.inputFiles()) <= 4
+    assert clustered.count() == many.count()
+
+
 def test_cluster_events_keeps_rows_and_avoids_shuffle(spark, data_dir, scratch):
     t = read_tables(spark, f"{data_dir}/sf0.001")
     clustered = layout.cluster_events(t["usage_events"], f"{scratch}/events", 4, table_name="events_by_seat_test")

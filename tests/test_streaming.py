@@ -8,7 +8,7 @@ from decimal import Decimal
 from seatwise.operators import changes, reports, transitions
 from seatwise.operators.usage import seat_last_used
 from seatwise.schemas import SCHEMAS
-from seatwise.sources.ingest import read_event_table
+from seatwise.sources.ingest import read_event_table, read_quarantine
 from seatwise.streaming.ingest import start_usage_ingest
 from seatwise.streaming.seat_usage import (
     current_idle_subscriptions,
@@ -76,7 +76,7 @@ def test_ingest_stream_restart_neither_loses_nor_doubles(spark, scratch):
     bad = [(100, 1, None, edge.AS_OF, "LOGIN", ts), (101, 1, 1, edge.AS_OF, "X" * 21, ts)]  # made-up bad pings
     batches = [rows[:4], rows[4:8] + bad, rows[8:] + rows[:2]]
     landing = land(spark, scratch, "usage_events", batches[:2])
-    out = dict(table_path=f"{scratch}/events", quarantine_path=f"{scratch}/quarantine", checkpoint_path=f"{scratch}/ckpt")
+    out = dict(table_path=f"{scratch}/events", checkpoint_path=f"{scratch}/ckpt")
     stream = table_stream(spark, "usage_events", landing)
     start_usage_ingest(stream, t["subscriptions"], t["users"], **out).awaitTermination()
     land(spark, f"{scratch}/more", "usage_events", batches[2:])
@@ -86,7 +86,7 @@ def test_ingest_stream_restart_neither_loses_nor_doubles(spark, scratch):
     start_usage_ingest(stream, t["subscriptions"], t["users"], **out).awaitTermination()
     accepted = read_event_table(spark, f"{scratch}/events")
     assert sorted(accepted.collect()) == sorted(t["usage_events"].collect())
-    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    quarantined = read_quarantine(spark, f"{scratch}/events")
     assert sorted(r.event_id for r in quarantined.collect()) == [100, 101]
 
 
