@@ -138,7 +138,7 @@ def train(counts: DataFrame) -> Models:
         weight.append(np.log(rest))
         mean = -(n * np.log(known)).sum() / n.sum()
         entropy.append((mean, (n * (np.log(known) + mean) ** 2).sum() / n.sum()))
-    columns = lambda x: np.array(x, np.float32).reshape(len(languages), -1).T.copy()
+    columns = lambda x: np.array(x, np.float32).reshape(len(languages), -1 if languages else 0).T.copy()
     return Models(languages, every, columns(seen), columns(pair), columns(weight), np.array(entropy).reshape(-1, 2))
 
 
