@@ -1,18 +1,17 @@
 """Idle reports at several dates or thresholds, each in one distributed pass.
 
 Evaluating many audit days one after another would scan the usage log once
-per day.  Instead every seat's usage is turned into disjoint coverage
-intervals (a use on day e covers e .. e+days), the intervals become +1/-1
-changes per subscription and day, and a running sum per subscription gives
-the number of used seats on every requested day.  Window partitions are
-bounded by the number of calendar days involved, not by the data volume.
+per day.  Instead every event is turned into a mask with one bit per audit day
+on which it makes its seat count as used.  One aggregation combines the masks
+of each seat; a second counts seats per subscription and day.  More days than a
+mask has bits get further masks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import (
@@ -28,6 +27,7 @@ from seatwise.operators.usage import seat_last_used, seat_pairs
 from seatwise.schemas import SEAT_KEY
 
 K = SEAT_KEY
+DAYS_PER_MASK = 63  # bits of a bigint without its sign
 
 
 def month_ends(first, last) -> list[dt.date]:
@@ -56,64 +56,25 @@ def idle_counts_by_day(
     [d - days, d]: usage after d is not known yet on that day.
     """
     eval_days = sorted({as_date(d) for d in eval_days})
-    lo, hi = eval_days[0], eval_days[-1]
-    pairs = seat_pairs(seats)
-    totals = pairs.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("total_seats"))
-    uses = (
-        events.where(
-            F.col("user_id").isNotNull()
-            & (F.col("event_date") >= F.lit(lo - dt.timedelta(days=days)))
-            & (F.col("event_date") <= F.lit(hi))
-        )
-        .select(*K, "event_date")
-        .distinct()
-        .join(pairs, K, "left_semi")
-    )
-    previous = F.lag("event_date").over(Window.partitionBy(*K).orderBy("event_date"))
-    start = F.when(previous.isNull(), F.col("event_date")).otherwise(
-        F.greatest(F.col("event_date"), F.date_add(previous, days + 1))
-    )
-    intervals = uses.select(
-        "subscription_id",
-        start.alias("_from"),
-        F.date_add(F.col("event_date"), days + 1).alias("_until"),
-    )
-    changes = (
-        intervals.select(
-            "subscription_id",
-            F.explode(
-                F.array(
-                    F.struct(F.col("_from").alias("day"), F.lit(1).alias("delta")),
-                    F.struct(F.col("_until").alias("day"), F.lit(-1).alias("delta")),
-                )
-            ).alias("_c"),
-        )
-        .groupBy("subscription_id", F.col("_c.day").alias("day"))
-        .agg(F.sum("_c.delta").alias("delta"))
-        .withColumn("_eval", F.lit(0))
-    )
-    grid = totals.select(
-        "subscription_id",
-        F.explode(F.array(*[F.lit(d) for d in eval_days])).alias("day"),
-        F.lit(0).cast("bigint").alias("delta"),
-        F.lit(1).alias("_eval"),
-    )
-    running = F.sum("delta").over(
-        Window.partitionBy("subscription_id")
-        .orderBy("day", "_eval")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    used = (
-        changes.unionByName(grid)
-        .withColumn("_used", running)
-        .where(F.col("_eval") == 1)
-        .select("subscription_id", F.col("day").alias("as_of"), "_used")
+    first, last = eval_days[0] - dt.timedelta(days=days), eval_days[-1]
+    calendar = day_range(first, last)
+    place = F.date_diff("event_date", F.lit(first))
+    masks, used_on = [], []
+    for start in range(0, len(eval_days), DAYS_PER_MASK):
+        name, some = f"_mask{start}", eval_days[start : start + DAYS_PER_MASK]
+        bits = [sum(1 << i for i, d in enumerate(some) if 0 <= (d - e).days <= days) for e in calendar]
+        masks.append(F.bit_or(F.get(F.lit(bits).cast("array<bigint>"), place)).alias(name))
+        used_on += [F.count_if(F.col(name).bitwiseAND(F.lit(1 << i)) != 0) for i in range(len(some))]
+    used = events.where(F.col("user_id").isNotNull() & F.col("event_date").between(F.lit(first), F.lit(last)))
+    counts = (
+        seat_pairs(seats)
+        .join(used.groupBy(*K).agg(*masks), K, "left")
+        .groupBy("subscription_id")
+        .agg(F.count(F.lit(1)).alias("total_seats"), F.array(*used_on).alias("_used"))
     )
-    return used.join(totals, "subscription_id").select(
-        "subscription_id",
-        "as_of",
-        "total_seats",
-        (F.col("total_seats") - F.col("_used")).alias("idle_seats"),
+    by_day = F.explode(F.map_from_arrays(F.lit(eval_days), "_used")).alias("as_of", "_used_seats")
+    return counts.select("subscription_id", "total_seats", by_day).select(
+        "subscription_id", "as_of", "total_seats", (F.col("total_seats") - F.col("_used_seats")).alias("idle_seats")
     )
 
 
@@ -189,11 +150,13 @@ def idle_threshold_sweep(
     """Idle subscriptions, idle seats and total waste at several idle thresholds.
 
     The last day of use of every seat is computed once; each threshold is a
-    cutoff applied to it.
+    cutoff applied to it.  Usage before the earliest cutoff is not read: a seat
+    without later usage is idle at every threshold.
     """
     day = as_date(as_of)
     spark = subscriptions.sparkSession
-    last = seat_last_used(seats, events)
+    earliest = day - dt.timedelta(days=max(map(int, thresholds)))
+    last = seat_last_used(seats, events.where(F.col("event_date") >= F.lit(earliest)))
     cuts = F.array(
         *[F.struct(F.lit(int(t)).alias("days"), F.lit(day - dt.timedelta(days=int(t))).alias("cutoff")) for t in thresholds]
     )

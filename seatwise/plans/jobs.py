@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a SparkSession and a table folder and returns a DataFrame.
 
-The folder holds one Parquet dataset per table (`<table>.parquet`).  Jobs use
-the default parameters (audit day 2026-06-30, 60 idle days).  Jobs that write
-put their outputs in a fresh folder below the session's shared checkpoint
-folder and return what they read back from it.
+The folder holds one Parquet dataset per table (`<table>.parquet`).  Jobs that
+depend on an audit day or an idle threshold take `as_of` and `days`; those over a
+period take `first` and `last`.  Jobs that write put their outputs in a fresh
+folder below the session's shared checkpoint folder and return what they read
+back from it.
 """
 
 from __future__ import annotations
@@ -39,14 +40,14 @@ def seat_last_used(spark: SparkSession, root: str) -> DataFrame:
     return usage.seat_last_used(seats, events)
 
 
-def seat_idle_counts(spark: SparkSession, root: str) -> DataFrame:
+def seat_idle_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     seats, events = _t(spark, root, "subscription_seats", "usage_events")
-    return usage.seat_idle_counts(seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    return usage.seat_idle_counts(seats, events, as_of, days)
 
 
-def review_candidates(spark: SparkSession, root: str) -> DataFrame:
+def review_candidates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     seats, events = _t(spark, root, "subscription_seats", "usage_events")
-    return usage.review_candidates(seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    return usage.review_candidates(seats, events, as_of, days)
 
 
 def unseated_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +55,9 @@ def unseated_usage(spark: SparkSession, root: str) -> DataFrame:
     return usage.unseated_usage(events, seats)
 
 
-def late_usage_corrections(spark: SparkSession, root: str) -> DataFrame:
+def late_usage_corrections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     seats, events = _t(spark, root, "subscription_seats", "usage_events")
-    return usage.late_usage_corrections(seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    return usage.late_usage_corrections(seats, events, as_of, days)
 
 
 def dedupe_usage_events(spark: SparkSession, root: str) -> DataFrame:
@@ -73,16 +74,16 @@ def _audit_inputs(spark, root):
     return _t(spark, root, "subscriptions", "tools", "subscription_seats", "usage_events")
 
 
-def idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.idle_subscriptions(*_audit_inputs(spark, root), DEFAULT_AS_OF, DEFAULT_DAYS)
+def idle_subscriptions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return reports.idle_subscriptions(*_audit_inputs(spark, root), as_of, days)
 
 
-def active_idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.active_idle_subscriptions(*_audit_inputs(spark, root), DEFAULT_AS_OF)
+def active_idle_subscriptions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.active_idle_subscriptions(*_audit_inputs(spark, root), as_of)
 
 
-def total_wasted_spend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.total_wasted_spend(idle_subscriptions(spark, root))
+def total_wasted_spend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return reports.total_wasted_spend(idle_subscriptions(spark, root, as_of, days))
 
 
 def spend_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -102,31 +103,31 @@ def flagged_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return reports.flagged_subscriptions(subs, tools)
 
 
-def _idle_with_tool(spark, root):
+def _idle_with_tool(spark, root, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS):
     subs, tools, seats, events = _audit_inputs(spark, root)
-    counts = usage.seat_idle_counts(seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    counts = usage.seat_idle_counts(seats, events, as_of, days)
     return reports.idle_report_with_tool(counts, subs, tools), tools
 
 
-def wasted_spend_by_team(spark: SparkSession, root: str) -> DataFrame:
-    return reports.wasted_spend_by_team(idle_subscriptions(spark, root))
+def wasted_spend_by_team(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return reports.wasted_spend_by_team(idle_subscriptions(spark, root, as_of, days))
 
 
-def wasted_spend_by_tool(spark: SparkSession, root: str) -> DataFrame:
-    idle, tools = _idle_with_tool(spark, root)
+def wasted_spend_by_tool(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    idle, tools = _idle_with_tool(spark, root, as_of, days)
     return reports.wasted_spend_by_tool(idle, tools)
 
 
-def wasted_spend_by_category(spark: SparkSession, root: str) -> DataFrame:
-    idle, tools = _idle_with_tool(spark, root)
+def wasted_spend_by_category(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    idle, tools = _idle_with_tool(spark, root, as_of, days)
     return reports.wasted_spend_by_category(idle, tools)
 
 
-def idle_seat_details(spark: SparkSession, root: str) -> DataFrame:
+def idle_seat_details(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     subs, tools, users, seats, events = _t(
         spark, root, "subscriptions", "tools", "users", "subscription_seats", "usage_events"
     )
-    return reports.idle_seat_details(subs, tools, users, seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    return reports.idle_seat_details(subs, tools, users, seats, events, as_of, days)
 
 
 def seatless_subscriptions(spark: SparkSession, root: str) -> DataFrame:
@@ -144,10 +145,10 @@ def cross_team_seats(spark: SparkSession, root: str) -> DataFrame:
     return reports.cross_team_seats(seats, subs, users)
 
 
-def renewals_due(spark: SparkSession, root: str) -> DataFrame:
+def renewals_due(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     subs, tools, seats, events = _audit_inputs(spark, root)
-    idle = reports.idle_subscriptions(subs, tools, seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
-    return reports.renewals_due(subs, tools, idle, DEFAULT_AS_OF)
+    idle = reports.idle_subscriptions(subs, tools, seats, events, as_of, days)
+    return reports.renewals_due(subs, tools, idle, as_of)
 
 
 # ---- overlaps -----------------------------------------------------------
@@ -162,9 +163,9 @@ def overlap_groups(spark: SparkSession, root: str) -> DataFrame:
     return overlaps.overlap_groups(subs, tools)
 
 
-def overlapping_idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+def overlapping_idle_subscriptions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     subs, tools, seats, events = _audit_inputs(spark, root)
-    idle = reports.idle_subscriptions(subs, tools, seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    idle = reports.idle_subscriptions(subs, tools, seats, events, as_of, days)
     return overlaps.overlapping_idle_subscriptions(subs, tools, idle)
 
 
@@ -174,28 +175,30 @@ def category_spellings(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- history ------------------------------------------------------------
 
-def point_in_time_audit(spark: SparkSession, root: str) -> DataFrame:
-    return history.point_in_time_audit(*_audit_inputs(spark, root), "2026-03-31", DEFAULT_DAYS)
+def point_in_time_audit(spark: SparkSession, root: str, as_of="2026-03-31", days: int = DEFAULT_DAYS) -> DataFrame:
+    return history.point_in_time_audit(*_audit_inputs(spark, root), as_of, days)
 
 
-def monthly_waste_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.monthly_waste_history(*_audit_inputs(spark, root), "2025-08-31", "2026-06-30", DEFAULT_DAYS)
+def monthly_waste_history(
+    spark: SparkSession, root: str, first="2025-08-31", last="2026-06-30", days: int = DEFAULT_DAYS
+) -> DataFrame:
+    return history.monthly_waste_history(*_audit_inputs(spark, root), first, last, days)
 
 
-def idle_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return history.idle_threshold_sweep(*_audit_inputs(spark, root), DEFAULT_AS_OF, (30, 60, 90, 180))
+def idle_threshold_sweep(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return history.idle_threshold_sweep(*_audit_inputs(spark, root), as_of, (30, 60, 90, 180))
 
 
 # ---- approximate --------------------------------------------------------
 
-def approx_active_users_by_tool(spark: SparkSession, root: str) -> DataFrame:
+def approx_active_users_by_tool(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     events, subs, tools = _t(spark, root, "usage_events", "subscriptions", "tools")
-    return approx.approx_active_users_by_tool(events, subs, tools, DEFAULT_AS_OF, DEFAULT_DAYS)
+    return approx.approx_active_users_by_tool(events, subs, tools, as_of, days)
 
 
-def approx_idle_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_idle_days_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     seats, events, subs, tools = _t(spark, root, "subscription_seats", "usage_events", "subscriptions", "tools")
-    return approx.approx_idle_days_quantiles(seats, events, subs, tools, DEFAULT_AS_OF)
+    return approx.approx_idle_days_quantiles(seats, events, subs, tools, as_of)
 
 
 # ---- integrity ----------------------------------------------------------
@@ -218,17 +221,17 @@ def integrity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- state changes ------------------------------------------------------
 
-def flag_dry_run(spark: SparkSession, root: str) -> DataFrame:
+def flag_dry_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     subs, seats, events = _t(spark, root, "subscriptions", "subscription_seats", "usage_events")
-    return transitions.flag_dry_run(subs, usage.review_candidates(seats, events))
+    return transitions.flag_dry_run(subs, usage.review_candidates(seats, events, as_of, days))
 
 
-def flag_idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+def flag_idle_subscriptions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """Flag into a new snapshot; the changed rows are written beside it."""
     store, folder = _store(spark, root, "flag_idle_subscriptions")
     base = store.latest()
     subs, seats, events = base.table("subscriptions"), base.table("subscription_seats"), base.table("usage_events")
-    candidates = usage.review_candidates(seats, events)
+    candidates = usage.review_candidates(seats, events, as_of, days)
     transitions.flag_dry_run(subs, candidates).write.parquet(f"{folder}/changed")
     changed = spark.read.parquet(f"{folder}/changed")  # the log is not read again
     writer = store.begin(base)
@@ -237,9 +240,9 @@ def flag_idle_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.table("subscriptions")
 
 
-def audit_status_changes(spark: SparkSession, root: str) -> DataFrame:
+def audit_status_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     subs, seats, events = _t(spark, root, "subscriptions", "subscription_seats", "usage_events")
-    after = transitions.flag_idle_subscriptions(subs, usage.review_candidates(seats, events))
+    after = transitions.flag_idle_subscriptions(subs, usage.review_candidates(seats, events, as_of, days))
     return transitions.status_changes(subs, after)
 
 
@@ -284,10 +287,10 @@ def assign_keys(spark: SparkSession, root: str) -> DataFrame:
     return changes.assign_keys(subs, updates)
 
 
-def provision_seats(spark: SparkSession, root: str) -> DataFrame:
+def provision_seats(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     subs, updates, users = _t(spark, root, "subscriptions", "subscription_updates", "users")
     folder = fresh_folder(spark, "provision_seats")
-    result = changes.provision_seats(subs, updates, users, DEFAULT_AS_OF)
+    result = changes.provision_seats(subs, updates, users, as_of)
     result.seats.write.parquet(f"{folder}/subscription_seats.parquet")
     result.subscriptions.write.parquet(f"{folder}/subscriptions.parquet")
     return spark.read.parquet(f"{folder}/subscription_seats.parquet")
@@ -295,14 +298,16 @@ def provision_seats(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- whole runs ---------------------------------------------------------
 
-def audit_run(spark: SparkSession, root: str) -> DataFrame:
+def audit_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     store, folder = _store(spark, root, "audit_run")
-    return audit.audit_run(store, f"{folder}/reports", DEFAULT_AS_OF, DEFAULT_DAYS).flagged
+    return audit.audit_run(store, f"{folder}/reports", as_of, days).flagged
 
 
-def audit_replay(spark: SparkSession, root: str) -> DataFrame:
+def audit_replay(
+    spark: SparkSession, root: str, first="2026-06-01", last="2026-06-30", days: int = DEFAULT_DAYS
+) -> DataFrame:
     store, folder = _store(spark, root, "audit_replay")
-    return audit.audit_replay(store, f"{folder}/status_history", "2026-06-01", "2026-06-30", DEFAULT_DAYS).flagged_on
+    return audit.audit_replay(store, f"{folder}/status_history", first, last, days).flagged_on
 
 
 # ---- loading ------------------------------------------------------------
@@ -336,9 +341,9 @@ def cluster_events(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- further audit views --------------------------------------------------
 
-def dormant_users(spark: SparkSession, root: str) -> DataFrame:
+def dormant_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     users, subs, seats, events = _t(spark, root, "users", "subscriptions", "subscription_seats", "usage_events")
-    return reports.dormant_users(users, subs, seats, events, DEFAULT_AS_OF, DEFAULT_DAYS)
+    return reports.dormant_users(users, subs, seats, events, as_of, days)
 
 
 def duplicate_tool_subscriptions(spark: SparkSession, root: str) -> DataFrame:
@@ -351,10 +356,12 @@ def delivery_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     return usage.delivery_lag_profile(events, spark.conf.get("spark.sql.session.timeZone"))
 
 
-def seat_reclaim_plan(spark: SparkSession, root: str) -> DataFrame:
-    return reports.seat_reclaim_plan(*_audit_inputs(spark, root), DEFAULT_AS_OF, DEFAULT_DAYS)
+def seat_reclaim_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return reports.seat_reclaim_plan(*_audit_inputs(spark, root), as_of, days)
 
 
-def seat_utilisation_history(spark: SparkSession, root: str) -> DataFrame:
+def seat_utilisation_history(
+    spark: SparkSession, root: str, first="2025-08-31", last="2026-06-30", days: int = DEFAULT_DAYS
+) -> DataFrame:
     seats, events = _t(spark, root, "subscription_seats", "usage_events")
-    return history.seat_utilisation_history(seats, events, "2025-08-31", "2026-06-30", DEFAULT_DAYS)
+    return history.seat_utilisation_history(seats, events, first, last, days)
