@@ -89,14 +89,22 @@ def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFra
         files.create_empty(spark, f"{table_path}/_published/{name}")
 
 
+def _accepted(stored: DataFrame) -> DataFrame:
+    return stored.where("accepted").select(*EVENT_COLUMNS)
+
+
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The accepted events."""
-    return _read_batches(spark, table_path).where("accepted").select(*EVENT_COLUMNS)
+    return _accepted(_read_batches(spark, table_path))
+
+
+def _rejected(stored: DataFrame) -> DataFrame:
+    return stored.where("not accepted").select(*EVENT_COLUMNS, "rules")
 
 
 def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """The rejected events with the rules they break."""
-    return _read_batches(spark, table_path).where("not accepted").select(*EVENT_COLUMNS, "rules")
+    return _rejected(_read_batches(spark, table_path))
 
 
 @dataclass
@@ -111,4 +119,5 @@ def ingest_usage_events(
     """Load raw usage event files (typed read, no inference) into the event table."""
     raw = spark.read.schema(USAGE_EVENTS).parquet(raw_path)
     append_new_events(raw, subscriptions, users, table_path)
-    return IngestResult(read_event_table(spark, table_path), read_quarantine(spark, table_path))
+    stored = _read_batches(spark, table_path)  # its many folders are listed once
+    return IngestResult(_accepted(stored), _rejected(stored))
