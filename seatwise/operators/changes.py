@@ -121,6 +121,47 @@ def batch_violations(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def subscription_history(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state a subscription had, numbered, with the time it held: [valid_from, valid_to).
+
+    The first state is the stored row, if there is one (valid_from null); each
+    change adds one, of several at the same time only the one with the greatest
+    change_id.  valid_to is null for the current state.
+
+    States are ordered within periods of 30 days, and a short list of periods
+    per subscription joins them up, so a subscription with very many changes is
+    not sorted in one task.
+    """
+    changed = updates.groupBy("subscription_id", "changed_at").agg(
+        F.max_by(F.struct(*[c for c in SUBSCRIPTION_COLUMNS if c != "subscription_id"]), "change_id").alias("_row")
+    ).select("subscription_id", "_row.*", F.col("changed_at").alias("valid_from"))
+    stored = subscriptions.select(*SUBSCRIPTION_COLUMNS).distinct().withColumn("valid_from", F.lit(None).cast("timestamp"))
+    states = stored.unionByName(changed).withColumn("_period", F.floor(F.unix_timestamp("valid_from") / (30 * 86400)))
+
+    by_period = Window.partitionBy("subscription_id").orderBy(F.col("_period").asc_nulls_first())
+    periods = states.groupBy("subscription_id", "_period").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("valid_from").alias("_first")
+    ).select(
+        F.col("subscription_id").alias("_id"),
+        F.col("_period").alias("_of"),
+        F.coalesce(F.sum("_n").over(by_period.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_period).alias("_next"),
+    )
+    in_period = Window.partitionBy("subscription_id", "_period").orderBy("valid_from")
+    return (
+        states.withColumn("_at", F.row_number().over(in_period))
+        .withColumn("_to", F.lead("valid_from").over(in_period))
+        .join(periods, (F.col("subscription_id") == F.col("_id")) & F.col("_period").eqNullSafe(F.col("_of")))
+        .select(
+            "subscription_id",
+            (F.col("_before") + F.col("_at")).cast("int").alias("version"),
+            *[c for c in SUBSCRIPTION_COLUMNS if c != "subscription_id"],
+            "valid_from",
+            F.coalesce("_to", "_next").alias("valid_to"),
+        )
+    )
+
+
 def assign_keys(subscriptions: DataFrame, updates: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give the new subscriptions of the feed dense ids after the largest id in use.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import ACTIVE, category_key, has_status, money_total
+from seatwise.operators.usage import seat_pairs
 
 
 def active_with_category(subscriptions: DataFrame, tools: DataFrame) -> DataFrame:
@@ -51,6 +52,42 @@ def category_overlaps(subscriptions: DataFrame, tools: DataFrame) -> DataFrame:
     ).orderBy(F.desc("combined_monthly_cost"), "team_id", "tool_a", "tool_b")
 
 
+def cross_team_overlaps(subscriptions: DataFrame, tools: DataFrame, seats: DataFrame) -> DataFrame:
+    """Active subscriptions of different teams that seat the same people on two tools of one category.
+
+    Subscriptions meet through the people they share, so no pair is formed that
+    is not reported, and pairs are counted before names and costs are added.
+    subscription_a is the lower id; category is its tool's stored spelling.
+    Most shared people first.
+    """
+    s = active_with_category(subscriptions, tools)
+    held = s.select("subscription_id", "team_id", "category_key").join(seat_pairs(seats), "subscription_id")
+    a, b = held.alias("a"), held.alias("b")
+    shared = (
+        a.join(
+            b,
+            (F.col("a.user_id") == F.col("b.user_id"))
+            & (F.col("a.category_key") == F.col("b.category_key"))
+            & (F.col("a.subscription_id") < F.col("b.subscription_id"))
+            & (F.col("a.team_id") != F.col("b.team_id")),
+        )
+        .groupBy(F.col("a.subscription_id").alias("subscription_a"), F.col("b.subscription_id").alias("subscription_b"))
+        .agg(F.count(F.lit(1)).alias("shared_users"))
+    )
+    first = s.select(
+        F.col("subscription_id").alias("subscription_a"), "category",
+        F.col("tool_name").alias("tool_a"), F.col("monthly_cost").alias("_cost_a"),
+    )
+    second = s.select(
+        F.col("subscription_id").alias("subscription_b"),
+        F.col("tool_name").alias("tool_b"), F.col("monthly_cost").alias("_cost_b"),
+    )
+    return shared.join(first, "subscription_a").join(second, "subscription_b").select(
+        "subscription_a", "subscription_b", "category", "tool_a", "tool_b", "shared_users",
+        money_total(F.col("_cost_a") + F.col("_cost_b")).alias("combined_monthly_cost"),
+    ).orderBy(F.desc("shared_users"), "subscription_a", "subscription_b")
+
+
 def overlap_members(subscriptions: DataFrame, tools: DataFrame) -> DataFrame:
     """Active subscriptions in a (team, category) group of two or more, with the group's name.
 

@@ -11,11 +11,14 @@ other joins are one row per subscription on each side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import (
     ACTIVE,
+    CANCELLED,
     DEFAULT_AS_OF,
     DEFAULT_DAYS,
     UNDER_REVIEW,
@@ -315,8 +318,43 @@ def cross_team_seats(seats: DataFrame, subscriptions: DataFrame, users: DataFram
     )
 
 
+def team_chargeback(subscriptions: DataFrame, seats: DataFrame, users: DataFrame) -> DataFrame:
+    """Each subscription's monthly cost, charged to the teams whose people hold its seats.
+
+    Shares are in proportion to holders and cut to whole cents; the cents left
+    over go one each to the teams that lost most by the cut, ties to the lower
+    team_id, so the shares add up to the cost.  A holder who is not in `users`
+    counts for the paying team, which also pays for a subscription without seats.
+    """
+    # Holders are counted per team before anything is joined to a subscription.
+    held = (
+        seat_pairs(seats).join(users.select("user_id", F.col("team_id").alias("_team")), "user_id", "left")
+        .groupBy("subscription_id", "_team").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    charged = (
+        subscriptions.select("subscription_id", "team_id", (F.col("monthly_cost") * 100).cast("bigint").alias("_cents"))
+        .join(held, "subscription_id", "left")
+        .groupBy("subscription_id", F.coalesce("_team", "team_id").alias("team_id"), "_cents")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("seats"))
+    )
+    # A subscription has at most one row per team here.
+    whole = Window.partitionBy("subscription_id")
+    shares = (
+        charged.withColumn("_all", F.greatest(F.sum("seats").over(whole), F.lit(1)))
+        .withColumn("_weight", F.when(F.sum("seats").over(whole) == 0, 1).otherwise(F.col("seats")))
+        .withColumn("_share", F.expr("_cents * _weight div _all"))
+        .withColumn("_cut", F.abs(F.col("_cents") * F.col("_weight") % F.col("_all")))
+        .withColumn("_left", F.col("_cents") - F.sum("_share").over(whole))
+        .withColumn("_rank", F.row_number().over(whole.orderBy(F.desc("_cut"), "team_id")))
+    )
+    extra = F.when(F.col("_rank") <= F.abs("_left"), F.signum("_left").cast("bigint")).otherwise(0)
+    cost = ((F.col("_share") + extra).cast("decimal(18,0)") / 100).cast(MONEY_TOTAL)
+    return shares.select("subscription_id", "team_id", "seats", cost.alias("charged_cost"))
+
+
 def renewals_due(
     subscriptions: DataFrame,
+    renewals: DataFrame,
     tools: DataFrame,
     idle: DataFrame,
     as_of=DEFAULT_AS_OF,
@@ -324,26 +362,24 @@ def renewals_due(
 ) -> DataFrame:
     """Subscriptions that renew within `within_days` after `as_of`, with their idle waste.
 
-    Terms are yearly from start_date: the next renewal is the first anniversary
-    of start_date on or after as_of (a subscription starting later renews a
-    year after its start).  Cancelled subscriptions do not renew.  Rows carry
-    the idle seat count and waste of the idle report, 0 when it has none, so
-    owners can resize or cancel before the renewal; soonest first, then
-    largest waste.
+    The recorded renewal date counts.  Where it has passed, or none is recorded,
+    the next one is estimated: terms are taken as yearly from the recorded date,
+    or else from start_date (`estimated` is true).  Cancelled subscriptions do
+    not renew.  Rows carry the idle seat count and waste of the idle report, 0
+    when it has none, so owners can resize or cancel before the renewal; soonest
+    first, then largest waste.
     """
-    import datetime as dt
-
-    from seatwise.functions.columns import CANCELLED
-
     day = as_date(as_of)
-    years = F.greatest(F.floor(F.months_between(F.lit(day), F.col("start_date")) / 12), F.lit(0)).cast("int")
-    candidate = F.add_months(F.col("start_date"), years * 12)
-    renewal = F.when((years >= 1) & (candidate >= F.lit(day)), candidate).otherwise(
-        F.add_months(F.col("start_date"), (years + 1) * 12)
-    )
+    recorded = F.col("_recorded") >= F.lit(day)
+    since = F.coalesce("_recorded", "start_date")
+    years = F.greatest(F.floor(F.months_between(F.lit(day), since) / 12), F.lit(0)).cast("int")
+    candidate = F.add_months(since, years * 12)
+    following = F.when((years >= 1) & (candidate >= F.lit(day)), candidate).otherwise(F.add_months(since, (years + 1) * 12))
     due = (
         subscriptions.where(normalized_status() != F.lit(CANCELLED))
-        .withColumn("renewal_date", renewal)
+        .join(renewals.select("subscription_id", F.col("renewal_date").alias("_recorded")), "subscription_id", "left")
+        .withColumn("estimated", ~F.coalesce(recorded, F.lit(False)))
+        .withColumn("renewal_date", F.when(recorded, F.col("_recorded")).otherwise(following))
         .where(F.col("renewal_date") <= F.lit(day + dt.timedelta(days=int(within_days))))
         .join(tools.select("tool_id", "tool_name"), "tool_id", "left")
         .join(idle.select("subscription_id", "idle_seat_count", "estimated_wasted_spend"), "subscription_id", "left")
@@ -357,6 +393,7 @@ def renewals_due(
         "seats_purchased",
         "start_date",
         "renewal_date",
+        "estimated",
         F.datediff(F.col("renewal_date"), F.lit(day)).alias("days_until_renewal"),
         F.coalesce("idle_seat_count", F.lit(0).cast("bigint")).alias("idle_seat_count"),
         money_total("estimated_wasted_spend").alias("estimated_wasted_spend"),

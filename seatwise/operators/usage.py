@@ -159,6 +159,19 @@ def dedupe_usage_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def daily_usage_summary(events: DataFrame) -> DataFrame:
+    """One row per (subscription_id, user_id, event_date): n_events and first_received_at.
+
+    Copies of an event count once.  Read with first_received_at as received_at,
+    the summary gives every last-use and idle report the same rows as the log,
+    so raw events can be archived.  Events without a user keep rows of their own.
+    """
+    return events.groupBy(*K, "event_date").agg(
+        F.count_distinct("event_id").alias("n_events"),
+        F.min("received_at").alias("first_received_at"),
+    )
+
+
 __all__ = [
     "DEFAULT_AS_OF",
     "seat_pairs",
@@ -170,6 +183,7 @@ __all__ = [
     "unseated_usage",
     "late_usage_corrections",
     "dedupe_usage_events",
+    "daily_usage_summary",
 ]
 
 

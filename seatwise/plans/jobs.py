@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions.columns import DEFAULT_AS_OF, DEFAULT_DAYS
-from seatwise.operators import approx, changes, checks, overlaps, reports, transitions, usage
+from seatwise.operators import approx, changes, checks, overlaps, people, reports, transitions, usage
 from seatwise.plans import audit, history
-from seatwise.schemas import SUBSCRIPTION_COLUMNS, USAGE_EVENTS
-from seatwise.sources import ingest, layout, loading
+from seatwise.schemas import AUDIT_TABLES, SUBSCRIPTION_COLUMNS, USAGE_EVENTS
+from seatwise.sources import clean_load, ingest, layout, loading
 from seatwise.sources.snapshots import SnapshotStore
-from seatwise.sources.tables import read_table, read_tables
+from seatwise.sources.tables import read_table, read_tables, table_path
 from seatwise.sources.workspace import fresh_folder
 
 
@@ -68,6 +68,14 @@ def dedupe_usage_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(USAGE_EVENTS).parquet(path)
 
 
+def daily_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Condense the usage log to one row per person, subscription and day, written as a table."""
+    (events,) = _t(spark, root, "usage_events")
+    path = f"{fresh_folder(spark, 'daily_usage_summary')}/daily_usage.parquet"
+    usage.daily_usage_summary(events).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- reports ------------------------------------------------------------
 
 def _audit_inputs(spark, root):
@@ -145,10 +153,14 @@ def cross_team_seats(spark: SparkSession, root: str) -> DataFrame:
     return reports.cross_team_seats(seats, subs, users)
 
 
+def team_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    return reports.team_chargeback(*_t(spark, root, "subscriptions", "subscription_seats", "users"))
+
+
 def renewals_due(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     subs, tools, seats, events = _audit_inputs(spark, root)
     idle = reports.idle_subscriptions(subs, tools, seats, events, as_of, days)
-    return reports.renewals_due(subs, tools, idle, as_of)
+    return reports.renewals_due(subs, read_table(spark, root, "subscription_renewals"), tools, idle, as_of)
 
 
 # ---- overlaps -----------------------------------------------------------
@@ -158,6 +170,10 @@ def category_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return overlaps.category_overlaps(subs, tools)
 
 
+def cross_team_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return overlaps.cross_team_overlaps(*_t(spark, root, "subscriptions", "tools", "subscription_seats"))
+
+
 def overlap_groups(spark: SparkSession, root: str) -> DataFrame:
     subs, tools = _t(spark, root, "subscriptions", "tools")
     return overlaps.overlap_groups(subs, tools)
@@ -275,6 +291,28 @@ def upsert_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return writer.commit(kind="upsert").table("subscriptions")
 
 
+def subscription_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of every subscription as a table."""
+    subs, updates = _t(spark, root, "subscriptions", "subscription_updates")
+    path = f"{fresh_folder(spark, 'subscription_history')}/subscription_history.parquet"
+    changes.subscription_history(subs, updates).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_duplicate_people(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts of one e-mail address into a new snapshot; returns the last use of its seats."""
+    store, folder = _store(spark, root, "merge_duplicate_people")
+    base = store.latest()
+    people.repeated_accounts(base.table("users")).write.parquet(f"{folder}/merged_accounts")
+    repeated = spark.read.parquet(f"{folder}/merged_accounts")
+    writer = store.begin(base)
+    writer.write("users", people.without_repeated_accounts(base.table("users"), repeated))
+    for name in ("subscription_seats", "usage_events"):
+        writer.write(name, people.repointed(base.table(name), repeated))
+    merged = writer.commit(kind="merge_people")
+    return usage.seat_last_used(merged.table("subscription_seats"), merged.table("usage_events"))
+
+
 def append_rows(spark: SparkSession, root: str) -> DataFrame:
     store, folder = _store(spark, root, "append_rows")
     (updates,) = _t(spark, root, "subscription_updates")
@@ -318,9 +356,14 @@ def load_if_empty(spark: SparkSession, root: str) -> DataFrame:
     return loading.load_if_empty(store, read_tables(spark, root))
 
 
-def ingest_usage_events(spark: SparkSession, root: str) -> DataFrame:
-    from seatwise.sources.tables import table_path
+def load_clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the tables into a new store that keeps every table rule; returns the refused rows."""
+    folder = fresh_folder(spark, "load_clean_tables")
+    export = {name: spark.read.parquet(table_path(root, name)) for name in AUDIT_TABLES}
+    return clean_load.load_clean_tables(SnapshotStore(spark, f"{folder}/store"), export, f"{folder}/refused")
 
+
+def ingest_usage_events(spark: SparkSession, root: str) -> DataFrame:
     subs, users = _t(spark, root, "subscriptions", "users")
     folder = fresh_folder(spark, "ingest_usage_events")
     result = ingest.ingest_usage_events(

@@ -79,6 +79,11 @@ SUBSCRIPTION_UPDATES = StructType(
     + [StructField("changed_at", TimestampType(), True)]
 )
 
+SUBSCRIPTION_RENEWALS = _schema(
+    ("subscription_id", LongType()),
+    ("renewal_date", DateType()),
+)
+
 # The six tables of an audit store, parents before children.
 AUDIT_TABLES = (
     "teams",
@@ -108,6 +113,7 @@ SCHEMAS = {
     "usage_events": USAGE_EVENTS,
     "seat_removals": SEAT_REMOVALS,
     "subscription_updates": SUBSCRIPTION_UPDATES,
+    "subscription_renewals": SUBSCRIPTION_RENEWALS,
 }
 
 SUBSCRIPTION_COLUMNS = SUBSCRIPTIONS.fieldNames()

@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seatwise.operators.changes import append_batch, batch_violations
 from seatwise.schemas import AUDIT_TABLES, LOAD_ORDER
@@ -83,16 +82,3 @@ def append_subscriptions(store: SnapshotStore, updates: DataFrame, violations_pa
     writer = store.begin(latest)
     writer.append("subscriptions", batch)
     return AppendResult(True, found, writer.commit(kind="append"))
-
-
-def table_counts(snapshot: Snapshot, names=AUDIT_TABLES) -> DataFrame:
-    parts = [
-        snapshot.table(n).groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(n).alias("table_name"), F.lit(i).alias("_o"), "n_rows"
-        )
-        for i, n in enumerate(names)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_o").select("table_name", "n_rows")

@@ -16,7 +16,6 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seatwise.schemas import AUDIT_TABLES, SCHEMAS
 from seatwise.sources import files
@@ -77,6 +76,10 @@ class SnapshotWriter:
         self.locations[name] = _as_list(self.locations.get(name, [])) + [path]
         return path
 
+    def written(self, name: str) -> DataFrame:
+        """A table as the new version will hold it."""
+        return self.store.spark.read.schema(SCHEMAS[name]).parquet(*_as_list(self.locations[name]))
+
     def keep(self, name: str, location) -> None:
         """Reference an existing table location instead of copying it."""
         self.locations[name] = location
@@ -148,11 +151,3 @@ class SnapshotStore:
         for name in [n for n in SCHEMAS if n in tables]:
             writer.write(name, tables[name])
         return writer.commit(**meta)
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    return df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))

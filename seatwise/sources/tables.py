@@ -32,7 +32,7 @@ def read_tables(
     return {name: read_table(spark, root, name) for name in names}
 
 
-def register_tables(tables: dict[str, DataFrame], as_of=None, days: int = 60) -> None:
+def register_tables(tables: dict[str, DataFrame], as_of=None) -> None:
     """Register the tables and the two standard views for SQL.
 
     The views are `seat_last_used` (latest day of use of every seat) and

@@ -4,7 +4,8 @@ The per-seat maximum is a streaming aggregation whose state lives in the
 checkpoint folder and survives restarts; a late event older than the current
 value changes nothing.  Each micro-batch appends the rows it updated; the
 current value of a seat is the maximum over all appended rows, which is the
-same whether or not a batch was replayed after a failure.
+same whether or not a batch was replayed after a failure.  Compaction reduces the
+rows of finished batches to one per seat, so reads do not grow with their number.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def start_appending(df: DataFrame, out_root: str, checkpoint_path: str, mode: st
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_root)
+        batch.write.mode("append").parquet(f"{out_root}/batch_id={batch_id}")
 
     writer = (
         df.writeStream.outputMode(mode)
@@ -69,17 +70,44 @@ def start_seat_last_used(
         .groupBy(*K)
         .agg(F.max("event_date").alias("last_used_date"))
     )
-    return start_appending(latest, state_path, checkpoint_path, "update", processing_time)
+    return start_appending(latest, f"{state_path}/updates", checkpoint_path, "update", processing_time)
+
+
+def _known_last_used(spark: SparkSession, state_path: str, upto: int | None = None) -> DataFrame | None:
+    """Latest use per pair: the last compaction and the batches after it, up to batch `upto`."""
+    compacted = max((n for n in _numbers(spark, f"{state_path}/compacted")
+                     if files.is_committed(spark, f"{state_path}/compacted/upto={n}")), default=-1)
+    batches = [n for n in _numbers(spark, f"{state_path}/updates") if n > compacted and (upto is None or n <= upto)]
+    paths = [f"{state_path}/updates/batch_id={n}" for n in batches]
+    if compacted >= 0:
+        paths.append(f"{state_path}/compacted/upto={compacted}")
+    if not paths:
+        return None
+    rows = spark.read.schema("subscription_id bigint, user_id bigint, last_used_date date").parquet(*paths)
+    return rows.groupBy(*K).agg(F.max("last_used_date").alias("last_used_date"))
+
+
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    return [int(name.split("=")[1]) for name in files.list_names(spark, path) if "=" in name]
+
+
+def compact_seat_last_used(spark: SparkSession, state_path: str) -> None:
+    """Write one row per pair for all batches but the newest, which may still be written or replayed.
+
+    Safe to run while the stream runs, on any schedule; a compaction that stopped
+    part way is ignored.
+    """
+    upto = max(_numbers(spark, f"{state_path}/updates"), default=0) - 1
+    if upto > max(_numbers(spark, f"{state_path}/compacted"), default=-1):
+        _known_last_used(spark, state_path, upto).write.parquet(f"{state_path}/compacted/upto={upto}")
 
 
 def current_seat_last_used(spark: SparkSession, seats: DataFrame, state_path: str) -> DataFrame:
     """Every seat pair with its latest day of use so far, null when never used."""
     pairs = seat_pairs(seats)
-    if not files.exists(spark, state_path):
+    known = _known_last_used(spark, state_path)
+    if known is None:
         return pairs.withColumn("last_used_date", F.lit(None).cast("date"))
-    known = spark.read.parquet(state_path).groupBy(*K).agg(
-        F.max("last_used_date").alias("last_used_date")
-    )
     return pairs.join(known, K, "left").select(*K, "last_used_date")
 
 

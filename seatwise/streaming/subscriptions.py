@@ -10,7 +10,6 @@ request takes effect once.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,47 +41,22 @@ def current_subscriptions(spark: SparkSession, base: DataFrame, changes_path: st
 
 
 def start_seat_removals(
-    stream: DataFrame,
-    removed_path: str,
-    checkpoint_path: str,
-    seats: DataFrame | None = None,
-    emptied_path: str | None = None,
-    processing_time: str | None = None,
+    stream: DataFrame, removed_path: str, checkpoint_path: str, processing_time: str | None = None
 ) -> StreamingQuery:
     """Record every distinct (subscription_id, user_id) pair whose removal was requested.
 
     The stateful de-duplication emits each pair once, however often it is
-    requested.  With `seats` and `emptied_path`, each micro-batch also appends
-    the subscriptions it emptied: only the subscriptions named in the batch
-    are checked, so the per-batch work is a read of the seat table and small
-    appends, never a rewrite of it.  The remaining seats and the new
-    subscriptions are written by `publish_after_removals`.
+    requested.  A trigger only appends its new pairs; the remaining seats and the
+    subscriptions they empty are written by `publish_after_removals`.
     """
     pairs = stream.select(*SEAT_KEY).dropDuplicates(SEAT_KEY)
-    if seats is None or emptied_path is None:
-        return start_appending(pairs, removed_path, checkpoint_path, "append", processing_time)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(removed_path)
-        touched = batch.select("subscription_id").distinct()
-        held = seats.select(*SEAT_KEY).distinct().join(touched, "subscription_id", "left_semi")
-        removed = spark.read.parquet(removed_path).select(*SEAT_KEY).distinct()
-        kept = held.join(removed, SEAT_KEY, "left_anti").select("subscription_id").distinct()
-        emptied = held.select("subscription_id").distinct().join(kept, "subscription_id", "left_anti")
-        emptied.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(emptied_path)
-
-    writer = pairs.writeStream.outputMode("append").foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint_path
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    return start_appending(pairs, removed_path, checkpoint_path, "append", processing_time)
 
 
 def publish_after_removals(
     spark: SparkSession, subscriptions: DataFrame, seats: DataFrame, removed_path: str, out_path: str
 ) -> dict[str, DataFrame]:
-    """Write the remaining seats and the subscriptions after every removal recorded so far.
+    """Write the remaining seats, the emptied subscriptions and all subscriptions after every removal so far.
 
     `out_path` must be a new folder; run it at the end of the input or on any
     schedule, independently of the trigger interval.
@@ -90,17 +64,14 @@ def publish_after_removals(
     result = current_after_removals(spark, subscriptions, seats, removed_path)
     result.seats.write.parquet(f"{out_path}/subscription_seats")
     result.subscriptions.write.parquet(f"{out_path}/subscriptions")
+    result.emptied.write.parquet(f"{out_path}/emptied_subscriptions")
     return {
         "subscription_seats": spark.read.schema(SCHEMAS["subscription_seats"]).parquet(f"{out_path}/subscription_seats"),
         "subscriptions": spark.read.schema(SCHEMAS["subscriptions"]).parquet(f"{out_path}/subscriptions"),
+        "emptied_subscriptions": spark.read.schema("subscription_id bigint").parquet(f"{out_path}/emptied_subscriptions"),
     }
 
 
-def emptied_so_far(spark: SparkSession, emptied_path: str) -> DataFrame:
-    """Subscriptions that lost their last seat to a recorded removal."""
-    return spark.read.parquet(emptied_path).select("subscription_id").distinct()
-
-
 def current_after_removals(
     spark: SparkSession, subscriptions: DataFrame, seats: DataFrame, removed_path: str
 ) -> SeatRemoval:

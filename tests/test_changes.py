@@ -114,3 +114,21 @@ def test_renumbered_subscriptions_and_their_seats(spark):
     moved = changes.repoint_children(seats, renumbered)
     assert sorted({r.subscription_id for r in moved.collect()}) == [8, 10]
     assert moved.count() == seats.count()
+
+
+def test_history_has_no_gaps_and_ends_with_the_merged_table(spark):
+    t = edge.tables(spark)
+    # Subscription 1 changes every 10 days for two years; subscription 9 is new.
+    rows = [(100 + i, 1, 1, 2, None, f"{i}.00", 4, "ACTIVE", 240 * i) for i in range(73)]
+    rows += [(99, 1, 1, 2, None, "0.50", 4, "ACTIVE", 240), (500, 9, 2, 5, None, "5.00", 1, "ACTIVE", 2), rows[3]]
+    updates = feed(spark, rows)
+    history = changes.subscription_history(t["subscriptions"], updates)
+    states = sorted(history.where("subscription_id = 1").collect(), key=lambda r: r.version)
+    assert [r.version for r in states] == list(range(1, 75))
+    assert states[0].valid_from is None and states[-1].valid_to is None
+    assert [r.valid_to for r in states[:-1]] == [r.valid_from for r in states[1:]]
+    assert [r.monthly_cost for r in states[1:]] == [Decimal(i) for i in range(73)]
+    new = history.where("subscription_id = 9").collect()
+    assert [(r.version, r.valid_to) for r in new] == [(1, None)] and new[0].valid_from is not None
+    current = history.where("valid_to is null").select(*t["subscriptions"].columns)
+    assert sorted(current.collect(), key=str) == sorted(changes.upsert_subscriptions(t["subscriptions"], updates).collect(), key=str)

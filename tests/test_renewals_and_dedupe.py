@@ -32,14 +32,18 @@ def test_renewals_due_match_brute_force(spark):
         [(i + 1, 1, 1, None, Decimal("10.00"), 1, s, st) for i, (s, st) in enumerate(zip(starts, statuses))],
         SCHEMAS["subscriptions"],
     )
+    # Recorded dates: one that counts, one that has passed (rolled on by a year), one missing.
+    recorded = {1: dt.date(2026, 9, 1), 5: dt.date(2025, 7, 20), 7: None}
+    renewals = spark.createDataFrame(list(recorded.items()), SCHEMAS["subscription_renewals"])
     t = edge.tables(spark)
     idle = reports.idle_subscriptions(subs, t["tools"], t["subscription_seats"].where("false"), t["usage_events"], AS_OF)
-    got = {r.subscription_id: r.renewal_date for r in reports.renewals_due(subs, t["tools"], idle, AS_OF).collect()}
+    got = {r.subscription_id: r.renewal_date for r in reports.renewals_due(subs, renewals, t["tools"], idle, AS_OF).collect()}
     expected = {}
     for i, (s, st) in enumerate(zip(starts, statuses)):
         if st.strip().upper() == "CANCELLED":
             continue
-        renewal = _next_anniversary(s, AS_OF)
+        known = recorded.get(i + 1)
+        renewal = known if known and known >= AS_OF else _next_anniversary(known or s, AS_OF)
         if renewal <= AS_OF + dt.timedelta(days=30):
             expected[i + 1] = renewal
     assert got == expected

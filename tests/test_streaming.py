@@ -11,6 +11,7 @@ from seatwise.schemas import SCHEMAS
 from seatwise.sources.ingest import read_event_table, read_quarantine
 from seatwise.streaming.ingest import start_usage_ingest
 from seatwise.streaming.seat_usage import (
+    compact_seat_last_used,
     current_idle_subscriptions,
     current_seat_last_used,
     start_recent_use,
@@ -19,7 +20,6 @@ from seatwise.streaming.seat_usage import (
 from seatwise.streaming.sources import table_stream
 from seatwise.streaming.subscriptions import (
     current_subscriptions,
-    emptied_so_far,
     publish_after_removals,
     start_seat_removals,
     start_subscription_upserts,
@@ -40,6 +40,16 @@ def land(spark, folder, name, batches):
     return f"{folder}/landing"
 
 
+def run_in_two_parts(spark, folder, name, batches, start):
+    """Run a stream over the first batches, stop, then start it again once the others have landed."""
+    landing = land(spark, folder, name, batches[:-1])
+    start(table_stream(spark, name, landing)).awaitTermination()
+    land(spark, f"{folder}/later", name, batches[-1:])
+    late = spark.sparkContext._jvm.java.io.File(f"{folder}/later/landing/0000.parquet")
+    late.renameTo(spark.sparkContext._jvm.java.io.File(f"{landing}/{len(batches):04d}.parquet"))
+    start(table_stream(spark, name, landing)).awaitTermination()
+
+
 def event_rows(spark):
     return [tuple(r) for r in edge.tables(spark)["usage_events"].orderBy("event_id").collect()]
 
@@ -56,6 +66,21 @@ def test_seat_last_used_stream_with_late_and_repeated_events(spark, scratch):
     assert sorted(got.collect()) == sorted(seat_last_used(t["subscription_seats"], t["usage_events"]).collect())
 
 
+def test_seat_last_used_goes_on_after_a_restart_and_a_compaction(spark, scratch):
+    t = edge.tables(spark)
+    rows, seats = event_rows(spark), t["subscription_seats"]
+
+    def start(stream):
+        compact_seat_last_used(spark, f"{scratch}/state")
+        return start_seat_last_used(stream, f"{scratch}/state", f"{scratch}/ckpt", seats=seats)
+
+    run_in_two_parts(spark, scratch, "usage_events", [rows[4:8], rows[8:], rows[:1], rows[1:4]], start)
+    expected = sorted(seat_last_used(seats, t["usage_events"]).collect())
+    assert sorted(current_seat_last_used(spark, seats, f"{scratch}/state").collect()) == expected
+    compact_seat_last_used(spark, f"{scratch}/state")
+    assert sorted(current_seat_last_used(spark, seats, f"{scratch}/state").collect()) == expected
+
+
 def test_idle_report_stream(spark, scratch):
     t = edge.tables(spark)
     rows = event_rows(spark)
@@ -99,9 +124,8 @@ def test_subscription_upsert_stream_ignores_older_changes(spark, scratch):
 
     batches = [[change(2, 1, "2.00", 5)], [change(1, 1, "1.00", 1), change(3, 9, "3.00", 0, "cancelled")],
                [change(2, 1, "2.00", 5)]]
-    landing = land(spark, scratch, "subscription_updates", batches)
-    q = start_subscription_upserts(table_stream(spark, "subscription_updates", landing), f"{scratch}/changes", f"{scratch}/ckpt")
-    q.awaitTermination()
+    start = lambda stream: start_subscription_upserts(stream, f"{scratch}/changes", f"{scratch}/ckpt")
+    run_in_two_parts(spark, scratch, "subscription_updates", batches, start)
     got = current_subscriptions(spark, t["subscriptions"], f"{scratch}/changes")
     feed = spark.createDataFrame([r for b in batches for r in b], SCHEMAS["subscription_updates"])
     assert sorted(got.collect()) == sorted(changes.upsert_subscriptions(t["subscriptions"], feed).collect())
@@ -111,13 +135,11 @@ def test_seat_removal_stream_equals_batch(spark, scratch):
     t = edge.tables(spark)
     ts = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     batches = [[(1, 4, 1, ts)], [(2, 7, 5, ts), (3, 5, 1, ts)], [(4, 4, 1, ts), (5, 7, 6, ts)]]
-    landing = land(spark, scratch, "seat_removals", batches)
-    q = start_seat_removals(table_stream(spark, "seat_removals", landing), f"{scratch}/removed", f"{scratch}/ckpt",
-                            seats=t["subscription_seats"], emptied_path=f"{scratch}/emptied")
-    q.awaitTermination()
+    start = lambda stream: start_seat_removals(stream, f"{scratch}/removed", f"{scratch}/ckpt")
+    run_in_two_parts(spark, scratch, "seat_removals", batches, start)
     removals = spark.createDataFrame([r for b in batches for r in b], SCHEMAS["seat_removals"])
     expected = transitions.remove_seats(t["subscriptions"], t["subscription_seats"], removals)
-    assert sorted(r[0] for r in emptied_so_far(spark, f"{scratch}/emptied").collect()) == [4, 7]
     published = publish_after_removals(spark, t["subscriptions"], t["subscription_seats"], f"{scratch}/removed", f"{scratch}/tables")
+    assert sorted(r[0] for r in published["emptied_subscriptions"].collect()) == [4, 7]
     assert sorted(published["subscriptions"].collect()) == sorted(expected.subscriptions.collect())
     assert sorted(published["subscription_seats"].collect()) == sorted(expected.seats.collect())
