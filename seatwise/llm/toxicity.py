@@ -14,6 +14,7 @@ labelled documents.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.labelled import labelled_sample
@@ -136,6 +137,18 @@ def _sentence_words(sample: DataFrame) -> DataFrame:
         distinct(F.when(F.col("label") == 0, F.col("sentence"))).alias("clean"))
 
 
+def _beyond_chance(words: DataFrame) -> Column:
+    """True for words found in toxic sentences more often than chance makes any word of the sample."""
+    toxic, clean, n = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    usual = (toxic or 0) / max((toxic or 0) + (clean or 0), 1)
+    if not 0 < usual < 1:
+        return F.lit(True)
+    seen = F.col("toxic") + F.col("clean")
+    evidence = F.col("toxic") * F.log(F.greatest("toxic", F.lit(1)) / (seen * usual)) + F.col("clean") * F.log(
+        F.greatest("clean", F.lit(1)) / (seen * (1 - usual)))
+    return evidence > math.log(n)
+
+
 def _machine(points: np.ndarray, sign: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, by Newton's method."""
     weights = np.zeros(points.shape[1])
@@ -242,7 +255,7 @@ def train(
     _sentence_words(sample).write.parquet(path)
     words = docs.sparkSession.read.parquet(path)
     most = words.where("toxic >= 4 * clean").agg(F.max("toxic")).first()[0] or 0
-    telling = (F.col("toxic") >= max(3, 0.02 * most)) & (F.col("toxic") >= 4 * F.col("clean"))
+    telling = (F.col("toxic") >= max(3, 0.02 * most)) & (F.col("toxic") >= 4 * F.col("clean")) & _beyond_chance(words)
     toxic = [r[0] for r in words.where(telling).orderBy(F.desc("toxic"), "word").limit(1000).collect()]
     if not toxic:
         return never
