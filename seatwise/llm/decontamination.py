@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from seatwise.llm.rows import identity
 from seatwise.llm.word_stream import word_blocks
 from seatwise.sources.workspace import fresh_folder
 
@@ -188,7 +189,12 @@ def benchmark_overlap(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that are not contaminated, with their columns unchanged."""
-    bad = benchmark_overlap(docs, items, key, **options).where("contaminated").select(F.col(key).alias("__key")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(bad["__key"]), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents that are not contaminated, with their columns unchanged.
+
+    Each is judged by its own text, also where keys are null or repeat.
+    """
+    place = identity(docs[key], docs[text])
+    judged = benchmark_overlap(docs.select(place.alias("place"), docs[text].alias("text")), items, "place", "text", **options)
+    bad = judged.where("contaminated").select("place").distinct()
+    return docs.join(bad, place == bad["place"], "left_anti")

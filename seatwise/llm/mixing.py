@@ -67,17 +67,17 @@ def _served(start: Column, size: Column, target: Column) -> Column:
 def queue_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
     weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2,
-    seed: int = 17, rows_per_range: int = 5_000,
+    seed: int = 17, rows_per_range: int = 5_000, also: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document with what the mix takes of it.
 
-    Returns (key, size, source_size, target, taken, finish), ordered by `finish`,
+    Returns (key, *also, size, source_size, target, taken, finish), ordered by `finish`,
     the virtual time at which the document is first served in full.  Size counts
     words; a null or empty text has none and is never taken.  A source is served
     again from its first document once all are served, up to `max_repeats` times.
     The document at the end of a source's target is taken in part, so a source's
     `taken` adds up to its target rounded to words.  Reruns agree: the shuffle is
-    a hash of the key; rows with equal keys are ordered by size.
+    a hash of the key; rows with equal keys are ordered by size, then by the columns `also`.
     """
     spark = docs.sparkSession
     path = f"{fresh_folder(spark, 'mix')}/sizes"
@@ -85,7 +85,7 @@ def queue_documents(
     docs.select(
         docs[key].alias("key"), docs[source].alias("source"),
         F.coalesce(F.regexp_count(docs[text], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(docs[key], F.lit(seed)).alias("at"),
+        F.xxhash64(docs[key], F.lit(seed)).alias("at"), *[docs[c] for c in also],
     ).write.parquet(path)
     sizes = spark.read.parquet(path)
     ranges = max(1, sizes.count() // rows_per_range)
@@ -100,29 +100,28 @@ def queue_documents(
         ).alias("range_start"),
     )
     starts = starts.alias("a").join(targets.alias("b"), same).select("a.*", "b.source_size", "b.target")
-    in_range = W.partitionBy("source", "range").orderBy("at", "key", "size").rowsBetween(W.unboundedPreceding, -1)
+    in_range = W.partitionBy("source", "range").orderBy("at", "key", "size", *also).rowsBetween(W.unboundedPreceding, -1)
     queued = (
         sizes.withColumn("in_range", F.coalesce(F.sum("size").over(in_range), F.lit(0))).alias("a")
         .join(starts.alias("b"), same & (F.col("a.range") == F.col("b.range")))
-        .select("a.key", "a.size", "b.source_size", "b.target", (F.col("b.range_start") + F.col("a.in_range")).alias("start"))
+        .select("a.key", *[f"a.{c}" for c in also], "a.size", "b.source_size", "b.target", (F.col("b.range_start") + F.col("a.in_range")).alias("start"))
     )
     taken = sum((_served(F.col("start") + F.col("source_size") * i, F.col("size"), F.col("target")) for i in range(max_repeats)), F.lit(0))
     finish = F.when(F.col("target") > 0, (F.col("start") + F.col("size")) / F.col("target"))
     return queued.select(
-        F.col("key").alias(key), "size", "source_size", "target", taken.cast("bigint").alias("taken"), finish.alias("finish"),
+        F.col("key").alias(key), *also, "size", "source_size", "target", taken.cast("bigint").alias("taken"), finish.alias("finish"),
     ).orderBy(F.col("finish").asc_nulls_last(), key)
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The documents of the mix, each with `taken` (its words to use, repeats counted) and `finish`.
 
-    Documents of which the mix takes nothing are left out.  Options are those of
-    `queue_documents`.
+    Documents of which the mix takes nothing are left out.  Rows with equal or null
+    keys are taken one by one.  Options are those of `queue_documents`.
     """
-    queue = queue_documents(docs, key, text, source, **options).where("taken > 0")
-    queue = queue.groupBy(F.col(key).alias("__key")).agg(F.max("taken").alias("__taken"), F.min("finish").alias("__finish"))
-    kept = docs.select([docs[c] for c in docs.columns if c not in ("taken", "finish")])
-    return (
-        kept.join(queue, kept[key].eqNullSafe(queue["__key"]))
-        .withColumnsRenamed({"__taken": "taken", "__finish": "finish"}).drop("__key")
-    )
+    # Numbers given while reading could change from one reading to the next, so they are written.
+    path = f"{fresh_folder(docs.sparkSession, 'mix')}/numbered"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    queue = queue_documents(rows, key, text, source, also=["__row"], **options).where("taken > 0")
+    return rows.drop("taken", "finish").join(queue.select("__row", "taken", "finish"), "__row").drop("__row")

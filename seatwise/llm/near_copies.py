@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.components import connected_components
+from seatwise.llm.rows import identity
 from seatwise.sources.workspace import fresh_folder
 
 SHARD = 4096
@@ -200,10 +201,14 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest key; columns unchanged."""
-    groups = near_copies(docs, key, text, **options)
-    copies = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("__key")).distinct()
-    kept = docs.join(copies, docs[key].eqNullSafe(copies["__key"]), "left_anti")
-    if docs.groupBy(key).count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates([key])  # repeated rows
+    """One document of each group of near copies, the one with the smallest key; columns unchanged.
+
+    Only texts make copies: different texts stay, even if their keys are equal or null.
+    """
+    place = identity(docs[key], docs[text])
+    groups = near_copies(docs.select(place.alias("place"), docs[text].alias("text")), "place", "text", **options)
+    copies = groups.where(F.col("place") != F.col("component_id")).select("place").distinct()
+    kept = docs.withColumn("__place", place).join(copies, F.col("__place") == copies["place"], "left_anti")
+    if not groups.groupBy("place").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["__place"])  # the same text under the same key
+    return kept.drop("__place")

@@ -9,7 +9,7 @@ replacement, by adding Gumbel noise to the log weights and keeping the highest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.labelled import labelled_sample
+from seatwise.llm.rows import identity
 from seatwise.sources.workspace import fresh_folder
 
 BUCKETS = 1 << 16
@@ -66,20 +67,20 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 0.5) -> n
     return np.log(p / p.sum()) - np.log(q / q.sum())
 
 
-def log_weights(docs: DataFrame, ratios: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, log_weight) for each row."""
+def log_weights(docs: DataFrame, ratios: np.ndarray, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """(*keys, log_weight) for each row."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, weights = _texts(batch[1]), [np.zeros(0)]
+            texts, weights = _texts(batch[len(keys)]), [np.zeros(0)]
             for some in _portions(texts):
                 buckets, first = _buckets([texts[i] for i in some])
                 weights.append(np.add.reduceat(shared.value[buckets], first[:-1]))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(np.concatenate(weights))], [key, "log_weight"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], pa.array(np.concatenate(weights))], [*keys, "log_weight"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(docs[key], docs[text]).mapInArrow(weigh, f"`{key}` {kind}, log_weight double")
+    kinds = "".join(f"`{k}` {docs.schema[k].dataType.simpleString()}, " for k in keys)
+    return docs.select(*[docs[k] for k in keys], docs[text]).mapInArrow(weigh, f"{kinds}log_weight double")
 
 
 def kth_largest(values: DataFrame, k: int, bins: int = 1024) -> float:
@@ -105,8 +106,9 @@ def kth_largest(values: DataFrame, k: int, bins: int = 1024) -> float:
 def resample(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
     keep: int | None = None, margin: float = 0.3, temperature: float = 0.1, per_class: int = 20_000, seed: int = 23,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """(key, log_weight, draw, selected) for each row.
+    """(key, *also, log_weight, draw, selected) for each row.
 
     The target model is fitted on at most `per_class` documents labelled 1, the raw
     model on all documents.  A good text may fall short of the corpus by `margin`
@@ -123,7 +125,7 @@ def resample(
     ratios = log_ratios(target, bucket_counts(docs, text)) + margin if target.any() else np.zeros(BUCKETS)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     path = f"{fresh_folder(spark, 'quality')}/weights"
-    log_weights(docs, ratios, key, text).withColumn("draw", F.col("log_weight") / temperature - F.log(-F.log(uniform))).write.parquet(path)
+    log_weights(docs, ratios, [key, *also], text).withColumn("draw", F.col("log_weight") / temperature - F.log(-F.log(uniform))).write.parquet(path)
     weights = spark.read.parquet(path)
     if keep is None:
         keep = weights.where("log_weight >= 0").count()
@@ -131,7 +133,12 @@ def resample(
     return weights.withColumn("selected", F.col("draw") >= F.lit(least) if keep else F.lit(False))
 
 
-def keep_selected(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The selected documents, with their columns unchanged."""
-    out = resample(docs, labels, key, **options).where("not selected").select(F.col(key).alias("__key")).distinct()
-    return docs.join(out, docs[key].eqNullSafe(out["__key"]), "left_anti")
+def keep_selected(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The selected documents, with their columns unchanged.
+
+    Each is judged by its own text, also where keys are null or repeat.
+    """
+    place = identity(docs[key], docs[text])
+    drawn = resample(docs.withColumn("__place", place), labels, key, text, also=["__place"], **options)
+    selected = drawn.where("selected").select("__place").distinct()
+    return docs.join(selected, place == selected["__place"], "left_semi")
