@@ -11,7 +11,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.spans import joined, located, with_more
+from seatwise.llm.spans import announced, joined, located, with_more
 
 
 def _digits(value: Column) -> Column:
@@ -40,8 +40,8 @@ class Kind:
     """One kind of personal data.
 
     `pattern` proposes; `valid` confirms; the score is `score`, plus `boost` when
-    one of the `words` stands shortly before the match.  Texts without the
-    character `needs` are not searched.  `label` stands for it in redacted texts.
+    one of the `words` stands shortly before the match or the list it is in.  Texts
+    without the character `needs` are not searched.  `label` stands for it in redacted texts.
     """
 
     name: str
@@ -98,8 +98,9 @@ def _with_spans(docs: DataFrame, text: str, min_score: float) -> DataFrame:
     )
 
     def spans(rank: int, kind: Kind) -> Column:
-        near = lambda m: F.when(m["before"].rlike(rf"(?i)\b(?:{kind.words})"), kind.boost).otherwise(0.0)
-        confirmed = F.filter(located(F.col("text"), F.col(kind.name), kind.pattern), lambda m: kind.valid(m["value"]))
+        near = lambda m: F.when(m["told"], kind.boost).otherwise(0.0)
+        matches = announced(located(F.col("text"), F.col(kind.name), kind.pattern), kind.words)
+        confirmed = F.filter(matches, lambda m: kind.valid(m["value"]))
         scored = F.transform(confirmed, lambda m: F.struct(
             m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
             m["end"].alias("end"), F.round(F.lit(kind.score) + near(m), 2).alias("score"),

@@ -73,6 +73,42 @@ def located(text: Column, found: Column, pattern: str, context: int = 40) -> Col
     return F.when(F.size(found) > 0, split_once[0]).otherwise(nothing)
 
 
+#: What stands between two items of a list: signs, and at most one short word such as "or".
+_LISTED = r"^[^\p{L}\p{N}]*(?:\p{L}{1,4}[^\p{L}\p{N}]+)?$"
+
+
+def announced(matches: Column, words: str, context: int = 40) -> Column:
+    """The `matches` of `located`, each with `told`: whether one of `words` (a pattern) announces it.
+
+    A word does so within `context` characters before the match, whatever else was
+    matched there.  In a list of matches, what announces one item also announces
+    those after it, however long the list is.  `context` must not exceed that of
+    `located`.
+    """
+    word = rf"(?i)\b(?:{words})"
+
+    def mark(every: Column, m: Column, i: Column) -> Column:
+        """T: a word stands before it. L: it goes on with a list. N: neither."""
+        last = F.slice(every, F.greatest(i - context + 1, F.lit(1)), F.least(i, F.lit(context)))
+        near = F.filter(last, lambda p: p["end"] > m["start"] - context)
+        pieces = F.transform(near, lambda p: F.concat(p["before"], p["value"]))
+        text = F.right(F.concat(F.array_join(pieces, ""), m["before"]), F.lit(context))
+        return (
+            F.when(m["before"].rlike(word), "T")
+            .when((i > 0) & (F.length(m["before"]) < context) & text.rlike(word), "T")
+            .when(m["before"].rlike(_LISTED), "L")
+            .otherwise("N")
+        )
+
+    def marked(every: Column) -> Column:
+        marks = F.array_join(F.transform(every, lambda m, i: mark(every, m, i)), "")
+        told = F.split(F.regexp_replace(marks, r"T|(?!^)\GL", "T"), "")  # \G: right after the last T
+        return F.zip_with(every, F.slice(told, F.lit(1), F.size(every)), lambda m, t: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), (t == "T").alias("told")))
+
+    return F.transform(F.array(matches), marked)[0]  # names the matches once, so that they are located once
+
+
 def joined(spans: Column) -> Column:
     """`kind:start:end` of every span, comma-joined in the given order."""
     return F.array_join(
