@@ -32,7 +32,7 @@ class ProjectionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, lines: int = 96, threshold: float = 0.6,
                  growth: float = 1.25, share: float = 0.2, seed: int = 7):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.distinct = ids, vectors, len(np.unique(ids))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], lines))
         projected = (vectors @ self.lines).T
         self.order = np.argsort(projected, axis=1, kind="stable")
@@ -44,11 +44,11 @@ class ProjectionIndex:
         self.threshold, self.growth, self.share = int(np.ceil(threshold * lines)), growth, share
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The k nearest found, nearest first, ties to the smaller id."""
+        """The k nearest ids found, nearest first, ties to the smaller id. An id counts by its nearest vector."""
         size, lines = len(self.ids), len(self.shift)
         first = np.arange(lines) * size
         centres = query @ self.lines + self.shift
-        enough = min(size, max(40 * k, int(self.share * size)))
+        enough = min(self.distinct, max(40 * k, int(self.share * self.distinct)))
         collisions = np.zeros(size, np.int64)
         low = high = np.searchsorted(self.sorted, centres)
         width = self.step
@@ -59,15 +59,23 @@ class ProjectionIndex:
             collisions += np.bincount(np.concatenate(entered), minlength=size)
             low, high = new_low, new_high
             close = np.flatnonzero(collisions >= self.threshold)
-            if len(close) >= enough or (low == first).all() and (high == first + size).all():
+            verified = len(close) if self.distinct == size else len(np.unique(self.ids[close]))
+            if verified >= enough or (low == first).all() and (high == first + size).all():
                 break
             width *= self.growth
         close = close[self.ids[close] != query_id]
         distance = np.sqrt(((self.vectors[close] - query) ** 2).sum(axis=1))
-        best = np.lexsort((self.ids[close], distance))[:k]
+        best = np.lexsort((self.ids[close], distance))
+        best = best[np.sort(np.unique(self.ids[close[best]], return_index=True)[1])[:k]]
         return [(int(self.ids[close[i]]), float(distance[i])) for i in best]
 
 
+def _distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows without those that repeat both id and vector."""
+    vectors = [np.asarray(v).tobytes() for v in rows["v"]]
+    return rows[~pd.DataFrame({"id": rows["id"].to_numpy(), "v": vectors}).duplicated().to_numpy()]
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 10, block: int = BLOCK,
 ) -> DataFrame:
@@ -75,7 +83,9 @@ def nearest(
 
     Vectors that are null, zero, or hold a null, NaN or infinite component take no
     part.  Vectors are compared with those of their own length.  A row is not its
-    own neighbour, nor are rows that repeat its id.
+    own neighbour, nor are rows that repeat its id.  Rows with the same id count as
+    one: the distance between two ids is the smallest between their vectors, and no
+    neighbour takes two ranks.
     """
     exact = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -93,6 +103,7 @@ def nearest(
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(block):
+            queries, block = _distinct(queries), _distinct(block)
             index = ProjectionIndex(block["id"].to_numpy(), np.stack(block["v"].to_numpy()))
             for query, v in zip(queries["id"], queries["v"]):
                 found += [(query, *near) for near in index.search(query, np.asarray(v), k)]
@@ -102,5 +113,6 @@ def nearest(
     queries = dealt(usable.where("asks"), "part", groups, "block", blocks).groupBy(*sides)
     found = queries.cogroup(dealt(usable, "block", blocks, "part", groups).groupBy(*sides)).applyInPandas(
         search, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

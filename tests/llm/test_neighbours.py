@@ -29,3 +29,14 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r)[:3] for r in neighbours.nearest(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_repeated_ids_take_one_rank(spark):
+    vectors = np.random.default_rng(5).standard_normal((60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = sorted(map(tuple, neighbours.nearest(once, F.col("vec_id") == 0).collect()))
+    assert len(want) == 10
+    for repeated in (rows[:1], rows):
+        table = spark.createDataFrame(rows + repeated, "vec_id long, embedding array<double>")
+        assert sorted(map(tuple, neighbours.nearest(table, F.col("vec_id") == 0).collect())) == want
