@@ -50,11 +50,15 @@ class ProjectionIndex:
         centres = query @ self.lines + self.shift
         enough = min(self.distinct, max(40 * k, int(self.share * self.distinct)))
         collisions = np.zeros(size, np.int64)
-        low = high = np.searchsorted(self.sorted, centres)
+
+        def place(values: np.ndarray, side: str = "left") -> np.ndarray:
+            """Where values belong on their own lines, however far beyond the ends they lie."""
+            return np.clip(np.searchsorted(self.sorted, values, side), first, first + size)
+
+        low = high = place(centres)
         width = self.step
         while True:
-            new_low = np.maximum(first, np.searchsorted(self.sorted, centres - width))
-            new_high = np.minimum(first + size, np.searchsorted(self.sorted, centres + width, "right"))
+            new_low, new_high = place(centres - width), place(centres + width, "right")
             entered = [self.order[a:b] for a, b in zip([*new_low, *high], [*low, *new_high])]
             collisions += np.bincount(np.concatenate(entered), minlength=size)
             low, high = new_low, new_high

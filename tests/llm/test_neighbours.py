@@ -40,3 +40,14 @@ def test_repeated_ids_take_one_rank(spark):
     for repeated in (rows[:1], rows):
         table = spark.createDataFrame(rows + repeated, "vec_id long, embedding array<double>")
         assert sorted(map(tuple, neighbours.nearest(table, F.col("vec_id") == 0).collect())) == want
+
+
+def test_a_very_long_query_meets_only_its_own_lines():
+    vectors = np.random.default_rng(11).standard_normal((3000, 16))
+    index = neighbours.ProjectionIndex(np.arange(3000), vectors, share=0.0)
+    hits = 0
+    for i in range(20):
+        query = vectors[i] * 1000
+        true = np.argsort(((vectors - query) ** 2).sum(axis=1))[:10]
+        hits += len({found for found, _ in index.search(-1, query, 10)} & set(true))
+    assert hits >= 0.98 * 200
