@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm import (
     decontamination,
+    exact_copies,
     language,
     mixing,
     near_copies,
@@ -18,6 +19,7 @@ from seatwise.llm import (
     personal_data,
     quality,
     secrets,
+    term_search,
     token_counts,
     toxicity,
 )
@@ -57,6 +59,16 @@ def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.near_copies(_table(spark, root, "documents"))
 
 
+def group_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group of equal texts of every document, and which one of each group stays."""
+    return exact_copies.exact_copies(_table(spark, root, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return term_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
