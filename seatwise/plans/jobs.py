@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions.columns import DEFAULT_AS_OF, DEFAULT_DAYS
-from seatwise.operators import approx, changes, checks, overlaps, people, reports, transitions, usage
+from seatwise.operators import approx, changes, checks, overlaps, people, reports, spells, transitions, usage
 from seatwise.plans import audit, history
 from seatwise.schemas import AUDIT_TABLES, SUBSCRIPTION_COLUMNS, USAGE_EVENTS
 from seatwise.sources import clean_load, ingest, layout, loading
@@ -408,3 +408,24 @@ def seat_utilisation_history(
 ) -> DataFrame:
     seats, events = _t(spark, root, "subscription_seats", "usage_events")
     return history.seat_utilisation_history(seats, events, first, last, days)
+
+
+# ---- spells of use --------------------------------------------------------
+
+def usage_spells(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return spells.usage_spells(*_t(spark, root, "subscription_seats", "usage_events"), as_of, days)
+
+
+def idle_alarms(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return spells.idle_alarms(*_t(spark, root, "subscription_seats", "usage_events"), as_of, days)
+
+
+def seat_survival_by_tool(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return spells.seat_survival_by_tool(*_audit_inputs(spark, root), as_of, days)
+
+
+def accrued_waste(
+    spark: SparkSession, root: str, first="2025-09-01", last="2026-06-30", days: int = DEFAULT_DAYS
+) -> DataFrame:
+    tables = _t(spark, root, "subscriptions", "subscription_updates", "subscription_seats", "usage_events")
+    return spells.accrued_waste(*tables, first, last, days)
