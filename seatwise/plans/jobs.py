@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions.columns import DEFAULT_AS_OF, DEFAULT_DAYS
-from seatwise.operators import approx, changes, checks, overlaps, people, reports, spells, transitions, usage
-from seatwise.plans import audit, history
+from seatwise.operators import (
+    approx, changes, checks, consolidation, overlaps, people, renewals, reports, reviews, spells, transitions, usage,
+)
+from seatwise.plans import audit, history, idle_counts
 from seatwise.schemas import AUDIT_TABLES, SUBSCRIPTION_COLUMNS, USAGE_EVENTS
 from seatwise.sources import clean_load, ingest, layout, loading
 from seatwise.sources.snapshots import SnapshotStore
@@ -429,3 +431,39 @@ def accrued_waste(
 ) -> DataFrame:
     tables = _t(spark, root, "subscriptions", "subscription_updates", "subscription_seats", "usage_events")
     return spells.accrued_waste(*tables, first, last, days)
+
+
+# ---- plans and follow-ups -------------------------------------------------
+
+def renewal_cash_plan(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS, first_month="2026-07-01"
+) -> DataFrame:
+    """Charges of the next twelve months; single charges and subscriptions left out are written beside the plan."""
+    subs, tools, seats, events = _audit_inputs(spark, root)
+    folder = fresh_folder(spark, "renewal_cash_plan")
+    renewing = renewals.renewing(subs, *_t(spark, root, "subscription_renewals", "subscription_terms"))
+    renewing.where("renewal_date is null or months is null").write.parquet(f"{folder}/without_date_or_term")
+    idle = reports.idle_subscriptions(subs, tools, seats, events, as_of, days)
+    renewals.renewal_charges(renewing, idle, first_month).write.parquet(f"{folder}/charges")
+    return renewals.renewal_cash_plan(spark.read.parquet(f"{folder}/charges"))
+
+
+def review_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_outcomes(subscription_history(spark, root))
+
+
+def tool_consolidation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    return consolidation.tool_consolidation(*_audit_inputs(spark, root), fresh_folder(spark, "tool_consolidation"), as_of, days)
+
+
+def refresh_idle_counts(
+    spark: SparkSession, root: str, previous="2026-06-23", as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Idle counts of two days, the second refreshed from the first one's stored state."""
+    tables = _t(spark, root, "subscription_seats", "usage_events", "seat_removals")
+    state = fresh_folder(spark, "refresh_idle_counts")
+    before = idle_counts.refresh_idle_counts(*tables, state, previous, days).withColumnsRenamed(
+        {"total_seats": "total_seats_before", "idle_seats": "idle_seats_before"})
+    after = idle_counts.refresh_idle_counts(*tables, state, as_of, days)
+    return before.join(after, "subscription_id", "full").na.fill(0).select(
+        "subscription_id", "total_seats_before", "idle_seats_before", "total_seats", "idle_seats")

@@ -83,6 +83,10 @@ SUBSCRIPTION_RENEWALS = _schema(
     ("subscription_id", LongType()),
     ("renewal_date", DateType()),
 )
+SUBSCRIPTION_TERMS = _schema(
+    ("subscription_id", LongType()),
+    ("billing_term", StringType()),
+)
 
 # The six tables of an audit store, parents before children.
 AUDIT_TABLES = (
@@ -114,6 +118,7 @@ SCHEMAS = {
     "seat_removals": SEAT_REMOVALS,
     "subscription_updates": SUBSCRIPTION_UPDATES,
     "subscription_renewals": SUBSCRIPTION_RENEWALS,
+    "subscription_terms": SUBSCRIPTION_TERMS,
 }
 
 SUBSCRIPTION_COLUMNS = SUBSCRIPTIONS.fieldNames()

@@ -7,7 +7,7 @@ import duckdb
 
 TABLES = [
     "teams", "users", "tools", "subscriptions", "subscription_seats", "usage_events",
-    "seat_removals", "subscription_updates",
+    "seat_removals", "subscription_updates", "subscription_renewals", "subscription_terms",
 ]
 
 
