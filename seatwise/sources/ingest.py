@@ -8,10 +8,18 @@ The table is a folder of batches.  A batch is written in one job, partitioned by
 outcome and event_date, and becomes visible when its name is published, which is
 one atomic step.  Readers never see part of a batch, and a run that stopped
 before publishing can simply be run again.
+
+Compaction merges the days that new batches touched and writes a summary: the
+folders that hold each day now, and the batches they stand for.  A reader takes one
+summary and the batches it does not stand for, so a summary switches readers in one
+step, whichever of several they see.  Nothing that was published is changed or removed,
+so earlier readers go on undisturbed; what no summary refers to any more can be
+expired by the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -56,13 +64,80 @@ def quarantine_rules(events: DataFrame, subscriptions: DataFrame, users: DataFra
     return checked.select(*EVENT_COLUMNS, rules.alias("rules"))
 
 
-def _read_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """All published rows, accepted or not; no rows if nothing was published."""
+@dataclass(frozen=True)
+class _Published:
+    """What readers see: single batches, and day folders of merged ones."""
+
+    batches: list[str]
+    merged: list[str]  # day folders, below the table's folder
+    replaced: list[str]  # batches that these stand for
+    summaries: int
+
+
+def _published(spark: SparkSession, table_path: str) -> _Published:
+    # Summaries first: a batch published in between is then read on its own.
+    summaries = [n for n in files.list_names(spark, f"{table_path}/_merged") if files.is_committed(spark, f"{table_path}/_merged/{n}")]
     names = files.list_names(spark, f"{table_path}/_published")
-    if not names:
+    if not summaries:
+        return _Published(names, [], [], 0)
+    record = json.loads(spark.read.text(f"{table_path}/_merged/{summaries[-1]}").first()[0])
+    replaced = set(record["replaced"])
+    return _Published([n for n in names if n not in replaced], record["merged"], record["replaced"], int(summaries[-1].split("-")[0]))
+
+
+def _read(spark: SparkSession, table_path: str, folders: list[str]) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], STORED_EVENTS)
-    paths = [f"{table_path}/batch={name}" for name in names]
-    return spark.read.schema(STORED_EVENTS).option("basePath", table_path).parquet(*paths)
+    return spark.read.schema(STORED_EVENTS).option("basePath", table_path).parquet(*[f"{table_path}/{f}" for f in folders])
+
+
+def _read_batches(spark: SparkSession, table_path: str) -> DataFrame:
+    """All published rows, accepted or not; no rows if nothing was published."""
+    published = _published(spark, table_path)
+    return _read(spark, table_path, [f"batch={n}" for n in published.batches] + published.merged)
+
+
+def _day_folders(spark: SparkSession, table_path: str, batch: str) -> list[str]:
+    """accepted=.../event_date=... folders of a batch."""
+    outcomes = [n for n in files.list_names(spark, f"{table_path}/{batch}") if n.startswith("accepted=")]
+    return [f"{o}/{day}" for o in outcomes for day in files.list_names(spark, f"{table_path}/{batch}/{o}") if day.startswith("event_date=")]
+
+
+def _write_stored(rows: DataFrame, path: str) -> None:
+    # Few files a day, large days split.
+    rows.hint("rebalance", "accepted", "event_date").write.partitionBy("accepted", "event_date").parquet(path)
+
+
+@dataclass(frozen=True)
+class Compaction:
+    batches: int  # merged by this run
+    files_before: int  # that readers open
+    files_after: int
+
+
+def compact_event_table(spark: SparkSession, table_path: str) -> Compaction:
+    """Merge the batches published since the last compaction into the days they touch.
+
+    Other days stay as they are, so the work depends on the new batches and their days.
+    Safe to run at any time, also while batches are being published: readers see the
+    same rows before, during and after it, and a run that stops part way changes nothing.
+    """
+    published = _published(spark, table_path)
+    before = len(_read_batches(spark, table_path).inputFiles())
+    if not published.batches:
+        return Compaction(0, before, before)
+    batches = [f"batch={n}" for n in published.batches]
+    touched = {day for batch in batches for day in _day_folders(spark, table_path, batch)}
+    again = [f for f in published.merged if f.split("/", 1)[1] in touched]
+    target = f"batch={uuid.uuid4().hex}"
+    _write_stored(_read(spark, table_path, batches + again), f"{table_path}/{target}")
+    record = {
+        "merged": sorted({*published.merged} - {*again}) + [f"{target}/{day}" for day in _day_folders(spark, table_path, target)],
+        "replaced": published.replaced + published.batches,
+    }
+    summary = spark.createDataFrame([(json.dumps(record),)], "record string").coalesce(1)
+    summary.write.text(f"{table_path}/_merged/{published.summaries + 1:08d}-{uuid.uuid4().hex[:12]}")
+    return Compaction(len(batches), before, len(_read_batches(spark, table_path).inputFiles()))
 
 
 def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFrame, table_path: str) -> None:
@@ -71,7 +146,7 @@ def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFra
     name = uuid.uuid4().hex
     work = f"{table_path}/_work/{name}"
     events = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-    if files.list_names(spark, f"{table_path}/_published"):
+    if files.exists(spark, f"{table_path}/_published"):
         # Copies share their day, so only the batch's days (bounded by the calendar) are read, and
         # of their ids only those that the batch repeats are kept.
         days = [r[0] for r in batch.select("event_date").distinct().collect()]
@@ -79,12 +154,7 @@ def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFra
         repeated = stored.select("event_id").join(batch.select("event_id"), "event_id", "left_semi")
         events = events.join(_written(repeated, f"{work}/repeated"), "event_id", "left_anti")
     path = f"{table_path}/batch={name}"
-    (
-        quarantine_rules(events, subscriptions, users, work)
-        .withColumn("accepted", F.size("rules") == 0)
-        .hint("rebalance", "accepted", "event_date")  # few files a day, large days split
-        .write.partitionBy("accepted", "event_date").parquet(path)
-    )
+    _write_stored(quarantine_rules(events, subscriptions, users, work).withColumn("accepted", F.size("rules") == 0), path)
     if any(entry.startswith("accepted=") for entry in files.list_names(spark, path)):  # else nothing was new
         files.create_empty(spark, f"{table_path}/_published/{name}")
 

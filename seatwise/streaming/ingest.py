@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwise.sources.ingest import append_new_events
+from seatwise.sources.ingest import append_new_events, compact_event_table
 
 
 def start_usage_ingest(
@@ -23,9 +23,13 @@ def start_usage_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
+    """Start the ingest. After every `compact_every` micro-batches the small batches are merged."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_new_events(batch, subscriptions, users, table_path)
+        if (batch_id + 1) % compact_every == 0:
+            compact_event_table(batch.sparkSession, table_path)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
