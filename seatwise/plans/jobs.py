@@ -15,7 +15,7 @@ from seatwise.functions.columns import DEFAULT_AS_OF, DEFAULT_DAYS
 from seatwise.operators import (
     approx, changes, checks, consolidation, overlaps, people, renewals, reports, reviews, spells, transitions, usage,
 )
-from seatwise.plans import audit, history, idle_counts
+from seatwise.plans import audit, history, idle_counts, nightly
 from seatwise.schemas import AUDIT_TABLES, SUBSCRIPTION_COLUMNS, USAGE_EVENTS
 from seatwise.sources import clean_load, ingest, layout, loading
 from seatwise.sources.snapshots import SnapshotStore
@@ -350,6 +350,15 @@ def audit_replay(
     return audit.audit_replay(store, f"{folder}/status_history", first, last, days).flagged_on
 
 
+def nightly_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    """A whole night on a store that holds no usage yet: changes, removals, usage, audit, flagging."""
+    folder = fresh_folder(spark, "nightly_run")
+    store = SnapshotStore(spark, f"{folder}/store")
+    store.adopt(root, [name for name in AUDIT_TABLES if name != "usage_events"])
+    feeds = _t(spark, root, "subscription_updates", "seat_removals", "usage_events")
+    return nightly.nightly_run(store, *feeds, f"{folder}/run", as_of, days).flagged
+
+
 # ---- loading ------------------------------------------------------------
 
 def load_if_empty(spark: SparkSession, root: str) -> DataFrame:
