@@ -38,31 +38,35 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def item_shingles(items: DataFrame, item: str, text: str, window: int, shingle: int) -> DataFrame:
-    """(item, words, at, length, shingle, window): every shingle of every item.
+    """(row, item, windows, window, at, length, shingle, words, place): every shingle of every item.
 
-    `words` are the item's words, `window` the length of its windows: `window` or,
-    for an item with fewer words, all of them.
+    `window` is the length of the item's windows: `window` words or, for an item with
+    fewer, all of them; `windows` is their number.  `words` are the words of all windows
+    that hold the shingle, which is at `place` among them.
     """
+    names = ["row", "item", "windows", "window", "at", "length", "shingle", "words", "place"]
+    kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.int32()]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch["text"]):
                 out = []
                 for i, row in enumerate(block.rows):
-                    first, last = block.first[i], block.first[i + 1]
+                    first, last = int(block.first[i]), int(block.first[i + 1])
                     if first == last:
                         continue
                     size = min(window, last - first)
                     k = min(shingle, size)
-                    words = block.text(first, last)
                     hashes = block.runs(k)[first:last - k + 1].view(np.int64)
-                    out += [(batch["item"][row].as_py(), words, at, k, int(h), int(size)) for at, h in enumerate(hashes)]
-                columns = list(zip(*out)) or [()] * 6
+                    own = (batch["row"][row].as_py(), batch["item"][row].as_py(), last - first - size + 1, size)
+                    for at, value in enumerate(hashes.tolist()):
+                        begin = max(0, at - size + k)
+                        out.append((*own, at, k, value, block.text(first + begin, min(last, first + at + size)), at - begin))
+                columns = list(zip(*out)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    names = ["item", "words", "at", "length", "shingle", "window"]
-    kinds = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
-    rows = items.select(items[item].cast("string").alias("item"), items[text].alias("text"))
-    return rows.mapInArrow(cut, "item string, words string, at int, length int, shingle long, window int")
+    rows = items.select(F.monotonically_increasing_id().alias("row"), items[item].cast("string").alias("item"), items[text].alias("text"))
+    return rows.mapInArrow(cut, "row long, item string, windows int, window int, at int, length int, shingle long, words string, place int")
 
 
 def _bit_table(shingles: DataFrame) -> tuple[np.ndarray, list[int]]:
@@ -92,8 +96,11 @@ def _occurrences(docs: DataFrame, table, lengths: list[int]) -> DataFrame:
     return counted.groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
-def _anchored(docs: DataFrame, table, lengths: list[int], around: int) -> DataFrame:
-    """Documents with their number of words and the places of possible anchors, with the words around them."""
+def _anchored(docs: DataFrame, table, lengths: list[int], window: int, shingle: int) -> DataFrame:
+    """Documents with their number of words and the places of possible anchors, with the words around them.
+
+    An anchor shorter than `shingle` is a whole item, so nothing around it matters.
+    """
     place = "array<struct<shingle:long,at:int,before:string,after:string>>"
     kind = pa.list_(pa.struct([("shingle", pa.int64()), ("at", pa.int32()), ("before", pa.string()), ("after", pa.string())]))
 
@@ -103,10 +110,11 @@ def _anchored(docs: DataFrame, table, lengths: list[int], around: int) -> DataFr
                 places: list[list] = [[] for _ in block.rows]
                 for k in lengths:
                     found, shingles = _hits(block, table.value, k)
-                    for i, row, shingle in zip(found, np.searchsorted(block.first, found, "right") - 1, shingles):
+                    around = window - k if k == shingle else 0
+                    for i, row, value in zip(found, np.searchsorted(block.first, found, "right") - 1, shingles):
                         first, last = block.first[row], block.first[row + 1]
                         places[row].append({
-                            "shingle": int(shingle), "at": int(i - first),
+                            "shingle": int(value), "at": int(i - first),
                             "before": block.text(max(first, i - around), i), "after": block.text(i, min(last, i + k + around)),
                         })
                 yield pa.RecordBatch.from_arrays(
@@ -155,21 +163,17 @@ def benchmark_overlap(
     seen = _occurrences(texts, spark.sparkContext.broadcast(bits), lengths)
     ranked = shingles.join(seen, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     # The window from each word on holds the next `window - length + 1` shingles. Its anchor is the rarest.
-    span = F.col("window") - F.col("length")
-    places = F.sort_array(F.collect_list(F.struct("at", "n", "shingle")))
-    by_item = ranked.groupBy("item", "words", "window", "length").agg(places.alias("all"))
-    rarest = F.transform(
-        F.sequence(F.lit(1), F.size("all") - span),
-        lambda i: F.array_min(F.transform(F.slice("all", i, span + 1), lambda s: F.struct(s["n"], s["at"], s["shingle"]))),
-    )
+    rarest = F.min(F.struct("n", "at", "shingle", "words", "place"))
+    ahead = W.partitionBy("row").orderBy("at").rowsBetween(0, max(0, window - shingle))
     (
-        by_item.select("item", "words", "window", "length", F.explode(F.array_distinct(rarest)).alias("a"))
-        .select("item", "words", "window", "length", "a.at", "a.shingle").write.parquet(f"{folder}/anchors")
+        ranked.select("item", "windows", "window", "length", F.col("at").alias("begin"), rarest.over(ahead).alias("a")).where("begin < windows")
+        .select("item", "window", "a.shingle", "a.words", F.col("a.place").alias("at"), "length").distinct()
+        .write.parquet(f"{folder}/anchors")
     )
     anchors = spark.read.parquet(f"{folder}/anchors")
 
     bits, lengths = _bit_table(anchors)
-    found = _anchored(texts, spark.sparkContext.broadcast(bits), lengths, window)
+    found = _anchored(texts, spark.sparkContext.broadcast(bits), lengths, window, shingle)
     found.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 

@@ -89,7 +89,9 @@ def queue_documents(
     ).write.parquet(path)
     sizes = spark.read.parquet(path)
     ranges = max(1, sizes.count() // rows_per_range)
-    sizes = sizes.withColumn("range", F.pmod(F.shiftrightunsigned("at", 16), F.lit(ranges)))
+    # Ranges follow the order of the hash, so the queue is the same whatever their number.
+    upper = F.shiftright("at", 32) + F.lit(1 << 31)
+    sizes = sizes.withColumn("range", F.shiftright(upper * F.lit(ranges), 32))
 
     same = F.col("a.source").eqNullSafe(F.col("b.source"))
     targets = source_targets(sizes, weights, share, max_repeats)
@@ -117,7 +119,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     """The documents of the mix, each with `taken` (its words to use, repeats counted) and `finish`.
 
     Documents of which the mix takes nothing are left out.  Rows with equal or null
-    keys are taken one by one.  Options are those of `queue_documents`.
+    keys are taken one by one.  Columns named `taken` or `finish` are replaced.  Options are those of `queue_documents`.
     """
     # Numbers given while reading could change from one reading to the next, so they are written.
     path = f"{fresh_folder(docs.sparkSession, 'mix')}/numbered"

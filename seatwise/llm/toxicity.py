@@ -243,10 +243,12 @@ def _scored(docs: DataFrame, model: Model, key: str, text: str) -> DataFrame:
 
 def train(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    per_class: int = 4000, clean_words: int = 12_000,
+    per_class: int = 4000, clean_words: int = 12_000, toxic_words: int = 5000,
 ) -> Model:
-    """Fit on at most `per_class` documents of each label and `clean_words` words of clean ones.
+    """Fit on at most `per_class` documents of each label, `clean_words` words of clean ones and `toxic_words` of toxic ones.
 
+    A word is toxic if toxic sentences hold it far more often than clean ones and more
+    often than chance explains, however rare it is beside other insults.
     Without toxic examples the model gives every text a score near 0.
     """
     never = Model(np.zeros(BUCKETS, np.float32), -1.0, np.array([-5.0, 0, 0, 0]))
@@ -254,9 +256,8 @@ def train(
     sample = labelled_sample(docs, labels, label, key, text, per_class)
     _sentence_words(sample).write.parquet(path)
     words = docs.sparkSession.read.parquet(path)
-    most = words.where("toxic >= 4 * clean").agg(F.max("toxic")).first()[0] or 0
-    telling = (F.col("toxic") >= max(3, 0.02 * most)) & (F.col("toxic") >= 4 * F.col("clean")) & _beyond_chance(words)
-    toxic = [r[0] for r in words.where(telling).orderBy(F.desc("toxic"), "word").limit(1000).collect()]
+    telling = (F.col("toxic") >= 3) & (F.col("toxic") >= 4 * F.col("clean")) & _beyond_chance(words)
+    toxic = [r[0] for r in words.where(telling).orderBy(F.desc("toxic"), "word").limit(toxic_words).collect()]
     if not toxic:
         return never
     clean = words.where(~telling & (F.col("clean") > 0))
