@@ -87,7 +87,7 @@ def identify_language(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Weight of every document as good text, and whether it is selected."""
+    """Weight of every document as good text, and whether it is in a sample of half of them that prefers good ones."""
     return quality.resample(_table(spark, root, "documents"), _table(spark, root, "labels"))
 
 

@@ -11,7 +11,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.spans import announced, joined, located, with_more
+from seatwise.llm.spans import announced, joined, located, merged, replaced, with_more
 
 
 def _digits(value: Column) -> Column:
@@ -146,29 +146,9 @@ def redact_personal_data(docs: DataFrame, text: str = "text", min_score: float =
     table has it, becomes the new length of the changed texts.
     """
     labels = F.create_map(*[x for k in KINDS for x in (F.lit(k.name), F.lit(k.label))])
-    last = lambda spans: F.element_at(spans, -1)
-    apart = F.aggregate(
-        F.col("pii"),
-        F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>"),
-        lambda acc, s: F.when(
-            (F.size(acc) > 0) & (last(acc)["end"] > s["start"]),
-            F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(F.struct(
-                last(acc)["start"].alias("start"),
-                F.greatest(last(acc)["end"], s["end"]).alias("end"),
-                last(acc)["kind"].alias("kind"),
-            ))),
-        ).otherwise(F.concat(acc, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))),
-    )
-    found = _with_spans(docs, text, min_score).select("row", "text", apart.alias("apart"))
-    spans = F.col("apart")
-    between = lambda start, end: F.substring(F.col("text"), start.cast("int") + 1, (end - start).cast("int"))
-    ends = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(spans, lambda s: s["end"]))
-    pieces = F.zip_with(
-        spans, F.slice(ends, F.lit(1), F.size(spans)),
-        lambda s, previous: F.concat(between(previous, s["start"]), labels[s["kind"]]),
-    )
-    clean = F.concat(F.array_join(pieces, ""), between(last(ends), F.length("text").cast("bigint")))
-    redacted = found.select("row", (F.size(spans) > 0).alias("changed"), F.when(F.size(spans) > 0, clean).alias("clean"))
+    found = _with_spans(docs, text, min_score)
+    clean = F.when(F.size("pii") > 0, replaced(F.col("text"), merged(F.col("pii")), lambda kind: labels[kind]))
+    redacted = found.select("row", (F.size("pii") > 0).alias("changed"), clean.alias("clean"))
 
     def column(name: str) -> Column:
         old = F.col("row")[name]

@@ -2,9 +2,12 @@
 
 Two generative models give the probability of a text: one of good documents,
 one of the whole corpus.  Both are counts of hashed sequences of three bytes,
-which keep case, digits and punctuation.  The log ratio of the two is a
-document's weight.  Documents are drawn in proportion to their weights, without
-replacement, by adding Gumbel noise to the log weights and keeping the highest.
+which keep case, digits and punctuation.  A document's log weight is the log ratio
+of the two, averaged over its sequences, so that long texts do not outweigh short ones.
+
+`resample` draws documents in proportion to their weights, without replacement, by
+adding Gumbel noise to the log weights and keeping the highest.  `keep_good` is a
+plain threshold on the same weights, for when all good documents should stay.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ _AT_ONCE = 1 << 18  # bytes
 
 
 def _buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all three-byte sequences, and where each text's begin. Texts are set apart by line ends."""
-    data = np.frombuffer(b"\n\n" + b"\n".join(texts) + b"\n", np.uint8).astype(np.uint32)
+    """Buckets of all three-byte sequences, and where each text's begin. Two line ends keep texts apart."""
+    data = np.frombuffer(b"\n\n" + b"".join(t + b"\n\n" for t in texts), np.uint8).astype(np.uint32)
     sequences = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    return (sequences * np.uint32(2654435761)) >> np.uint32(16), np.cumsum([0] + [len(t) + 1 for t in texts])
+    return (sequences * np.uint32(2654435761)) >> np.uint32(16), np.cumsum([0] + [len(t) + 2 for t in texts])
 
 
 def _portions(texts: list[bytes]) -> Iterator[range]:
@@ -68,7 +71,7 @@ def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 0.5) -> n
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """(*keys, log_weight) for each row."""
+    """(*keys, log_weight) for each row: the mean log ratio of its sequences, 0 for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +79,8 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, keys: Sequence[str] = ("doc
             texts, weights = _texts(batch[len(keys)]), [np.zeros(0)]
             for some in _portions(texts):
                 buckets, first = _buckets([texts[i] for i in some])
-                weights.append(np.add.reduceat(shared.value[buckets], first[:-1]))
+                sizes = np.diff(first)
+                weights.append(np.where(sizes > 2, np.add.reduceat(shared.value[buckets], first[:-1]) / sizes, 0.0))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], pa.array(np.concatenate(weights))], [*keys, "log_weight"])
 
     kinds = "".join(f"`{k}` {docs.schema[k].dataType.simpleString()}, " for k in keys)
@@ -103,42 +107,54 @@ def kth_largest(values: DataFrame, k: int, bins: int = 1024) -> float:
     return low
 
 
+def _good_ratios(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> np.ndarray:
+    """Log ratios of good documents to all; zeros if no document is labelled as good."""
+    target = bucket_counts(labelled_sample(docs, labels, label, key, text, per_class).where("label = 1"))
+    return log_ratios(target, bucket_counts(docs, text)) if target.any() else np.zeros(BUCKETS)
+
+
 def resample(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-    keep: int | None = None, margin: float = 0.3, temperature: float = 0.1, per_class: int = 20_000, seed: int = 23,
-    also: Sequence[str] = (),
+    share: float = 0.5, keep: int | None = None, temperature: float = 0.1, per_class: int = 20_000, seed: int = 23,
 ) -> DataFrame:
-    """(key, *also, log_weight, draw, selected) for each row.
-
-    The target model is fitted on at most `per_class` documents labelled 1, the raw
-    model on all documents.  A good text may fall short of the corpus by `margin`
-    per sequence, as do languages and topics that the target sample has less of.
-    `keep` documents are selected; by default as many as have a weight of 0 or
-    more.  A low `temperature` makes weights count more and chance less.  Reruns select the
-    same ones: the noise is a hash of the key.  Rows that tie with the last one
-    selected are selected too.  Null and empty texts have about weight 0, so chance
-    decides on them.  Without a labelled document everything is selected.
+    """(key, log_weight, draw, selected) for each row: a random sample that prefers good texts.
+
+    `keep` rows are selected, or else a `share` of all.  A row's chance follows
+    exp(log_weight / temperature): at a low temperature weights count more and chance
+    less.  The target model is fitted on at most `per_class` documents labelled 1, the
+    raw model on all documents.  Without a labelled document all chances are equal.
+
+    The noise is a hash of key, text and `seed`: reruns select the same rows, another
+    seed selects others.  Rows that tie with the last one selected, as repeated rows
+    do, are selected too.
     """
-    spark = docs.sparkSession
-    good = labelled_sample(docs, labels, label, key, text, per_class).where("label = 1")
-    target = bucket_counts(good)
-    ratios = log_ratios(target, bucket_counts(docs, text)) + margin if target.any() else np.zeros(BUCKETS)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    path = f"{fresh_folder(spark, 'quality')}/weights"
-    log_weights(docs, ratios, [key, *also], text).withColumn("draw", F.col("log_weight") / temperature - F.log(-F.log(uniform))).write.parquet(path)
-    weights = spark.read.parquet(path)
+    ratios = _good_ratios(docs, labels, key, text, label, per_class)
+    uniform = (F.shiftrightunsigned("__noise", 11) + 0.5) / float(1 << 53)
+    noisy = docs.select(key, text, F.xxhash64(F.col(key), F.col(text), F.lit(seed)).alias("__noise"))
+    drawn = log_weights(noisy, ratios, [key, "__noise"], text).select(
+        key, "log_weight", (F.col("log_weight") / temperature - F.log(-F.log(uniform))).alias("draw"))
+    path = f"{fresh_folder(docs.sparkSession, 'quality')}/weights"
+    drawn.write.parquet(path)
+    weights = docs.sparkSession.read.parquet(path)
     if keep is None:
-        keep = weights.where("log_weight >= 0").count()
-    least = kth_largest(weights.select(F.col("draw").alias("value")), keep) if keep else None
-    return weights.withColumn("selected", F.col("draw") >= F.lit(least) if keep else F.lit(False))
+        keep = round(share * weights.count())
+    least = kth_largest(weights.select(F.col("draw").alias("value")), keep) if 0 < keep < weights.count() else None
+    return weights.withColumn("selected", F.lit(keep > 0) if least is None else F.col("draw") >= least)
 
 
-def keep_selected(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The selected documents, with their columns unchanged.
+def keep_good(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+    margin: float = 0.3, per_class: int = 20_000,
+) -> DataFrame:
+    """The documents that read like good ones, with their columns unchanged.
 
-    Each is judged by its own text, also where keys are null or repeat.
+    A text stays if its log weight is at least -`margin`: texts in languages or on
+    topics that the good sample has less of fall somewhat short of the corpus.  Null and
+    empty texts stay, as does everything if no document is labelled as good.  Each
+    document is judged by its own text, also where keys are null or repeat.
     """
     place = identity(docs[key], docs[text])
-    drawn = resample(docs.withColumn("__place", place), labels, key, text, also=["__place"], **options)
-    selected = drawn.where("selected").select("__place").distinct()
-    return docs.join(selected, place == selected["__place"], "left_semi")
+    ratios = _good_ratios(docs, labels, key, text, label, per_class)
+    weights = log_weights(docs.withColumn("__place", place), ratios, ["__place"], text)
+    good = weights.where(F.col("log_weight") >= -margin).select("__place").distinct()
+    return docs.join(good, place == good["__place"], "left_semi")

@@ -7,44 +7,95 @@ sums of their lengths give every match's position, counted in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLOCK = 512
+_PAGE = 256  # characters
 
 
-def running_sum(numbers: Column) -> Column:
-    """Running totals of an array of numbers.
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What `combine` makes of each number and all before it (0 before the first).
 
-    Appending to an array copies it, so totals are built within blocks of 512
-    elements and shifted by the blocks before them: the cost stays in
+    Appending to an array copies it, so results are built within blocks of 512
+    elements and combined with those of the blocks before them: the cost stays in
     proportion to the length of the array.
     """
     zero = F.lit(0).cast("bigint")
 
-    def totals(values: Column) -> Column:
+    def within(values: Column) -> Column:
         return F.aggregate(
             values,
-            F.struct(zero.alias("sum"), F.array().cast("array<bigint>").alias("sums")),
+            F.struct(zero.alias("last"), F.array().cast("array<bigint>").alias("all")),
             lambda acc, x: F.struct(
-                (acc["sum"] + x).alias("sum"),
-                F.concat(acc["sums"], F.array(acc["sum"] + x)).alias("sums"),
+                combine(acc["last"], x).alias("last"),
+                F.concat(acc["all"], F.array(combine(acc["last"], x))).alias("all"),
             ),
-            lambda acc: acc["sums"],
+            lambda acc: acc["all"],
         )
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(_BLOCK))
     blocks = F.transform(starts, lambda i: F.slice(numbers, i, _BLOCK))
     before = F.concat(
         F.array(zero),
-        totals(F.transform(blocks, lambda b: F.aggregate(b, zero, lambda a, x: a + x))),
+        within(F.transform(blocks, lambda b: F.aggregate(b, zero, combine))),
     )
     shifted = F.zip_with(
         blocks,
         F.slice(before, 1, F.size(starts)),
-        lambda block, offset: F.transform(totals(block), lambda x: x + offset),
+        lambda block, earlier: F.transform(within(block), lambda x: combine(earlier, x)),
     )
-    return F.when(F.size(numbers) <= _BLOCK, totals(numbers)).otherwise(F.flatten(shifted))
+    return F.when(F.size(numbers) <= _BLOCK, within(numbers)).otherwise(F.flatten(shifted))
+
+
+def running_sum(numbers: Column) -> Column:
+    """Running totals of an array of numbers."""
+    return _running(numbers, lambda total, x: total + x)
+
+
+def running_max(numbers: Column) -> Column:
+    """The largest so far of an array of numbers from 0."""
+    return _running(numbers, lambda largest, x: F.greatest(largest, x))
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def merged(spans: Column) -> Column:
+    """Overlapping spans as one, with the first one's kind. `spans` are in order of their starts."""
+    def parted(every: Column, ends: Column) -> Column:
+        """`ends` holds how far the text is covered up to each span. A group begins beyond all before it."""
+        begins = lambda i: (i == 0) | (every[i]["start"] >= ends[i - 1])
+        firsts = F.filter(every, lambda s, i: begins(i))
+        lasts = F.filter(ends, lambda e, i: (i == F.size(ends) - 1) | begins(i + 1))
+        return F.zip_with(firsts, lasts, lambda s, end: F.struct(s["start"].alias("start"), end.alias("end"), s["kind"].alias("kind")))
+
+    return named(spans, lambda every: named(running_max(F.transform(every, lambda s: s["end"])), lambda ends: parted(every, ends)))
+
+
+def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with `label(kind)` in the place of each span. `spans` are in order and apart.
+
+    Finding a position in a string means walking there from its start, so the text is
+    first cut into pages, and only the pages that a piece touches are walked.
+    """
+    def between(pages: Column, start: Column, end: Column) -> Column:
+        page = F.floor(start / _PAGE).cast("int")
+        touched = F.slice(pages, page + 1, F.floor(end / _PAGE).cast("int") - page + 1)
+        return F.substring(F.array_join(touched, ""), (start - page * _PAGE + 1).cast("int"), (end - start).cast("int"))
+
+    def rebuilt(pages: Column, every: Column) -> Column:
+        n = F.size(every)
+        end_before = lambda i: F.when(i > 0, every[i - 1]["end"]).otherwise(F.lit(0).cast("bigint"))
+        pieces = F.transform(every, lambda s, i: F.concat(between(pages, end_before(i), s["start"]), label(s["kind"])))
+        return F.concat(F.array_join(pieces, ""), between(pages, end_before(n), F.length(text).cast("bigint")))
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0))
+    return named(pages, lambda p: named(spans, lambda every: rebuilt(p, every)))
 
 
 def located(text: Column, found: Column, pattern: str, context: int = 40) -> Column:

@@ -39,7 +39,7 @@ def test_only_the_text_unlike_good_ones_goes(spark, shared_id):
     good = [(i, "the quiet house by the river " * 20, "a") for i in range(100, 110)]
     docs = table(spark, good + [(shared_id, "the quiet house by the river " * 19, "a"), (shared_id, "#@ 0x9 %% ;; " * 40, "b")])
     labels = spark.createDataFrame([(i, 1) for i, _, _ in good], "doc_id long, quality int")
-    kept = quality.keep_selected(docs, labels)
+    kept = quality.keep_good(docs, labels)
     assert kept.columns == docs.columns
     assert kept.where("source = 'b'").count() == 0 and kept.where("doc_id is null or doc_id = 7").count() == 1
 
