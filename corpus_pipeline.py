@@ -15,7 +15,7 @@ from seatwise.sources.workspace import fresh_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that do not read like those labelled as good."""
-    return quality.keep_selected(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return quality.keep_good(docs, spark.read.parquet(f"{root}/labels.parquet"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
