@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from seatwise.sources import files
 STORED_EVENTS = T.StructType([*USAGE_EVENTS.fields, T.StructField("rules", T.ArrayType(T.StringType())),
                               T.StructField("accepted", T.BooleanType())])
 
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for null
+
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     """The rows, written and read back: Spark then knows their size and broadcasts them if they are few."""
@@ -103,6 +106,14 @@ def _day_folders(spark: SparkSession, table_path: str, batch: str) -> list[str]:
     return [f"{o}/{day}" for o in outcomes for day in files.list_names(spark, f"{table_path}/{batch}/{o}") if day.startswith("event_date=")]
 
 
+def _read_days(spark: SparkSession, table_path: str, days: list[date | None]) -> DataFrame:
+    """Published rows of some days. Folders of other days are not opened, however many there are."""
+    published = _published(spark, table_path)
+    names = {f"event_date={_NO_DAY if day is None else day.isoformat()}" for day in days}
+    folders = published.merged + [f"batch={n}/{day}" for n in published.batches for day in _day_folders(spark, table_path, f"batch={n}")]
+    return _read(spark, table_path, [f for f in folders if f.rsplit("/", 1)[1] in names])
+
+
 def _write_stored(rows: DataFrame, path: str) -> None:
     # Few files a day, large days split.
     rows.hint("rebalance", "accepted", "event_date").write.partitionBy("accepted", "event_date").parquet(path)
@@ -123,14 +134,17 @@ def compact_event_table(spark: SparkSession, table_path: str) -> Compaction:
     same rows before, during and after it, and a run that stops part way changes nothing.
     """
     published = _published(spark, table_path)
-    before = len(_read_batches(spark, table_path).inputFiles())
+    stored = _read(spark, table_path, [f"batch={n}" for n in published.batches] + published.merged)
+    before = len(stored.inputFiles())
     if not published.batches:
         return Compaction(0, before, before)
     batches = [f"batch={n}" for n in published.batches]
     touched = {day for batch in batches for day in _day_folders(spark, table_path, batch)}
     again = [f for f in published.merged if f.split("/", 1)[1] in touched]
     target = f"batch={uuid.uuid4().hex}"
-    _write_stored(_read(spark, table_path, batches + again), f"{table_path}/{target}")
+    if len(again) < len(published.merged):
+        stored = _read(spark, table_path, batches + again)
+    _write_stored(stored, f"{table_path}/{target}")
     record = {
         "merged": sorted({*published.merged} - {*again}) + [f"{target}/{day}" for day in _day_folders(spark, table_path, target)],
         "replaced": published.replaced + published.batches,
@@ -149,8 +163,7 @@ def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFra
     if files.exists(spark, f"{table_path}/_published"):
         # Copies share their day, so only the batch's days (bounded by the calendar) are read, and
         # of their ids only those that the batch repeats are kept.
-        days = [r[0] for r in batch.select("event_date").distinct().collect()]
-        stored = _read_batches(spark, table_path).where(F.col("event_date").isin(days) | F.col("event_date").isNull())
+        stored = _read_days(spark, table_path, [r[0] for r in batch.select("event_date").distinct().collect()])
         repeated = stored.select("event_id").join(batch.select("event_id"), "event_id", "left_semi")
         events = events.join(_written(repeated, f"{work}/repeated"), "event_id", "left_anti")
     path = f"{table_path}/batch={name}"
