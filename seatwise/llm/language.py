@@ -7,7 +7,10 @@ looked up once for all languages.  The language with the lowest cross-entropy
 per character wins.
 
 A character is known by the low byte of its code point, which keeps the letters
-of an alphabet apart.  That bounds the array to 2**24 sequences.
+of an alphabet apart.  That bounds a language to 2**16 pairs.  Of its longer
+sequences the model keeps those that make up at least a share `rarest` of its
+text, so at most 1 / rarest; others get their probability from the pair they end
+in.  With 100 languages and the default of 0.00001, the models take at most 260 MB.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.sources.workspace import fresh_folder
+
 UNDETERMINED = "und"
 _AT_ONCE = 1 << 18  # characters
 
@@ -91,62 +96,109 @@ def sequence_counts(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
 class Models(NamedTuple):
     languages: list[str]
-    sequences: np.ndarray  # sorted; those of any language
-    seen: np.ndarray  # log probability of each, by language
+    sequences: np.ndarray  # sorted; those kept for any language
+    first: np.ndarray  # where the entries of each sequence begin in the next two
+    language: np.ndarray
+    log: np.ndarray  # log probability of the sequence's last character in that language
     pair: np.ndarray  # log probability of a character after one other, by language
-    weight: np.ndarray  # log weight of `pair` for sequences not seen, by the two characters before
+    weight: np.ndarray  # log weight of `pair` for sequences not kept, by the two characters before
     entropy: np.ndarray  # mean and variance of -log probability in each language's training text
 
 
-def _discount(n: np.ndarray) -> float:
-    once, twice = (n == 1).sum(), (n == 2).sum()
+def _discount(once: int, twice: int) -> float:
     return once / (once + 2 * twice) if once else 0.5
 
 
 def _smoothed(sequences: np.ndarray, n: np.ndarray, contexts: int, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(discounted probability of each sequence, weight of the lower order by context)."""
-    context, discount = sequences >> 8, _discount(n)
+    context, discount = sequences >> 8, _discount((n == 1).sum(), (n == 2).sum())
     total = np.bincount(context, n, contexts)
     kinds = np.bincount(context, minlength=contexts)
     weight = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
     return (n - discount) / total[context] + weight[context] * lower, weight
 
 
-def train(counts: DataFrame) -> Models:
-    """Models of all languages from their sequence counts."""
-    table = counts.toPandas()
-    languages = sorted(table["lang"].unique())
-    every = np.unique(table["sequence"].to_numpy())
-    seen, pair, weight, entropy = [], [], [], []
+def _pair_probabilities(two: np.ndarray, n_two: np.ndarray) -> np.ndarray:
+    """Probability of every pair's second character after the first. `n_two`: in how many contexts a pair occurs."""
+    one, n_one = np.unique(two & 0xFF, return_counts=True)
+    single = np.full(256, 1 / 256)
+    single[one], rest = _smoothed(one, n_one, 1, single[one])
+    single[np.setdiff1d(np.arange(256), one)] *= rest[0]
+    known, rest = _smoothed(two, n_two, 256, single[two & 0xFF])
+    dense = (rest[:, None] * single[None, :]).ravel()
+    dense[two] = known
+    return dense
+
+
+def train(counts: DataFrame, rarest: float = 1e-5) -> Models:
+    """Models of all languages from their sequence counts.
+
+    Spark reduces the counts to what a model needs: per language one row of totals, at
+    most 2**16 pairs and as many contexts, and at most 1 / `rarest` sequences.
+    """
+    spark = counts.sparkSession
+    path = f"{fresh_folder(spark, 'language')}/counts"
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count_if(F.expr("n = 1")).alias("once"), F.count_if(F.expr("n = 2")).alias("twice"))
+    by_lang = lambda rows: dict(iter(rows.toPandas().groupby("lang")))
+    pairs = by_lang(counts.groupBy("lang", F.expr("sequence & 65535").alias("two")).agg(F.count("*").alias("n")))
+    contexts = by_lang(counts.groupBy("lang", F.shiftright("sequence", 8).alias("context")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")))
+    frequent = by_lang(counts.join(F.broadcast(totals), "lang").where(F.col("n") >= rarest * F.col("total")).select("lang", "sequence", "n"))
+    discounts = {r["lang"]: _discount(r["once"], r["twice"]) for r in totals.collect()}
+
+    languages = sorted(discounts)
+    kept, logs, pair, weight = [np.zeros(0, np.int64)], [np.zeros(0)], [], []
     for own in languages:
-        part = table[table["lang"] == own].sort_values("sequence")
-        three, n = part["sequence"].to_numpy(), part["n"].to_numpy().astype(float)
-        # Lower orders count in how many contexts a shorter sequence occurs.
-        two, n_two = np.unique(three & 0xFFFF, return_counts=True)
-        one, n_one = np.unique(two & 0xFF, return_counts=True)
-        single = np.full(256, 1 / 256)
-        single[one], rest = _smoothed(one, n_one, 1, single[one])
-        single[np.setdiff1d(np.arange(256), one)] *= rest[0]
-        known, rest = _smoothed(two, n_two, 256, single[two & 0xFF])
-        dense = (rest[:, None] * single[None, :]).ravel()
-        dense[two] = known
-        known, rest = _smoothed(three, n, 1 << 16, dense[three & 0xFFFF])
-        logs = np.log(rest[every >> 8] * dense[every & 0xFFFF])
-        logs[np.searchsorted(every, three)] = np.log(known)
-        seen.append(logs)
+        dense = _pair_probabilities(pairs[own]["two"].to_numpy(), pairs[own]["n"].to_numpy())
+        total, rest, context = np.ones(1 << 16), np.ones(1 << 16), contexts[own]
+        total[context["context"]] = context["n"]
+        rest[context["context"]] = discounts[own] * context["kinds"] / context["n"]
+        if own in frequent:
+            three, n = frequent[own]["sequence"].to_numpy(), frequent[own]["n"].to_numpy()
+            kept.append(three.astype(np.int64) * len(languages) + len(pair))
+            logs.append(np.log((n - discounts[own]) / total[three >> 8] + rest[three >> 8] * dense[three & 0xFFFF]))
         pair.append(np.log(dense))
         weight.append(np.log(rest))
-        mean = -(n * np.log(known)).sum() / n.sum()
-        entropy.append((mean, (n * (np.log(known) + mean) ** 2).sum() / n.sum()))
-    columns = lambda x: np.array(x, np.float32).reshape(len(languages), -1 if languages else 0).T.copy()
-    return Models(languages, every, columns(seen), columns(pair), columns(weight), np.array(entropy).reshape(-1, 2))
+    entries = np.concatenate(kept)
+    order = np.argsort(entries)
+    sequence, language = np.divmod(entries[order], max(1, len(languages)))
+    sequences, first = np.unique(sequence, return_index=True)
+    columns = lambda x: np.array(x, np.float32).reshape(len(languages), 1 << 16).T.copy()
+    models = Models(languages, sequences.astype(np.uint32), np.append(first, len(sequence)), language.astype(np.int32),
+                    np.concatenate(logs)[order].astype(np.float32), columns(pair), columns(weight), np.zeros((0, 2)))
+    return models._replace(entropy=_entropy(counts, models))
+
 
+def _entropy(counts: DataFrame, models: Models) -> np.ndarray:
+    """Mean and variance of -log probability over each language's training text."""
+    shared = counts.sparkSession.sparkContext.broadcast(models)
 
-def _log_likelihood(models: Models, sequences: np.ndarray) -> np.ndarray:
-    place = np.minimum(np.searchsorted(models.sequences, sequences), len(models.sequences) - 1)
-    logs = models.seen[place]
-    new = np.flatnonzero(models.sequences[place] != sequences)
-    logs[new] = models.weight[sequences[new] >> 8] + models.pair[sequences[new] & 0xFFFF]
+    def surprise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models: Models = shared.value
+        place = {own: i for i, own in enumerate(models.languages)}
+        for batch in batches:
+            own = np.array([place[name] for name in batch[0].to_pylist()], np.int64)
+            bits = -log_likelihood(models, batch[1].to_numpy().astype(np.uint32))[np.arange(len(own)), own].astype(np.float64)
+            yield pa.RecordBatch.from_arrays([batch[0], batch[2], pa.array(bits)], ["lang", "n", "x"])
+
+    found = counts.select("lang", "sequence", "n").mapInArrow(surprise, "lang string, n long, x double").groupBy("lang").agg(
+        (F.sum(F.expr("n * x")) / F.sum("n")).alias("mean"), (F.sum(F.expr("n * x * x")) / F.sum("n")).alias("square"))
+    rows = {r["lang"]: (r["mean"], max(0.0, r["square"] - r["mean"] ** 2)) for r in found.collect()}
+    return np.array([rows[own] for own in models.languages]).reshape(-1, 2)
+
+
+def log_likelihood(models: Models, sequences: np.ndarray) -> np.ndarray:
+    """Log probability of each sequence's last character after the two before it, in every language."""
+    logs = models.weight[sequences >> 8]
+    logs += models.pair[sequences & 0xFFFF]
+    if len(models.sequences):
+        place = np.minimum(np.searchsorted(models.sequences, sequences), len(models.sequences) - 1)
+        rows = np.flatnonzero(models.sequences[place] == sequences)
+        first = models.first[place[rows]]
+        n = models.first[place[rows] + 1] - first
+        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        logs[np.repeat(rows, n), models.language[entry]] = models.log[entry]
     return logs
 
 
@@ -171,7 +223,7 @@ def identify(docs: DataFrame, models: Models, key: str = "doc_id", text: str = "
                 known = (letters > 0) & bool(models.languages)
                 best, score, bits, sure = np.zeros(len(n), int), np.zeros(len(n)), np.zeros(len(n)), np.zeros(len(n), bool)
                 if known.any():
-                    total = np.add.reduceat(_log_likelihood(models, sequences), first[:-1][known], axis=0, dtype=np.float64)
+                    total = np.add.reduceat(log_likelihood(models, sequences), first[:-1][known], axis=0, dtype=np.float64)
                     best[known] = top = total.argmax(axis=1)
                     highest = total.max(axis=1)
                     score[known] = 1 / np.exp(total - highest[:, None]).sum(axis=1)
