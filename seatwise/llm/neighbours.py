@@ -1,10 +1,14 @@
 """Approximate nearest neighbours by counting collisions of projections.
 
 Each vector is projected on random lines, and each line keeps its projections
-sorted.  A query opens a window around its own projection on every line and
-widens all windows step by step (virtual rehashing).  A vector that lies in the
-window of enough lines has collided often enough to be close, and only then is
-its distance computed.
+sorted.  A query opens a window around its own projection on some of the lines
+and widens these windows step by step (virtual rehashing).  A vector that lies in
+enough of the windows has collided often enough to be close, and only then is its
+distance computed.
+
+The lines a query uses are those on which it lies furthest out.  A window there
+is as likely to hold a close vector as on any other line, but it holds few others,
+so that fewer collisions are counted and they tell more.
 
 Vectors are dealt into blocks and queries into groups.  One task searches one
 block for one group, so neither side is broadcast and memory is bounded; the
@@ -25,30 +29,34 @@ BLOCK = 16384
 class ProjectionIndex:
     """Sorted projections of a block of vectors.
 
-    A vector is verified once it lies in the windows of `threshold` of all lines.
-    Windows widen by `growth` until `share` of the block, and at least 40 times
-    the neighbours asked for, are verified.
+    A query opens windows on `opened` of the `lines`.  A vector is verified once it
+    lies in `threshold` of them.  Windows widen by `growth` until `spare` vectors
+    are verified for each neighbour asked for.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lines: int = 96, threshold: float = 0.6,
-                 growth: float = 1.25, share: float = 0.2, seed: int = 7):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lines: int = 512, opened: int = 32, threshold: float = 0.5,
+                 growth: float = 1.25, spare: int = 20, seed: int = 7):
         self.ids, self.vectors, self.distinct = ids, vectors, len(np.unique(ids))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], lines))
         projected = (vectors @ self.lines).T
-        self.order = np.argsort(projected, axis=1, kind="stable")
+        self.middle, self.spread = projected.mean(axis=1), np.maximum(projected.std(axis=1), 1e-12)
         # The lines lie one after another in a single sorted array, wide gaps between them.
         self.shift = np.arange(lines) * (8 * np.abs(projected).max() + 1)
-        self.sorted = (np.take_along_axis(projected, self.order, axis=1) + self.shift[:, None]).ravel()
-        self.order = self.order.ravel()
-        self.step = max(float(projected.std(axis=1).mean()) / 3, 1e-12)
-        self.threshold, self.growth, self.share = int(np.ceil(threshold * lines)), growth, share
+        self.sorted, self.order = np.empty(projected.size), np.empty(projected.size, np.int32)
+        for i, line in enumerate(projected):
+            own = slice(i * len(ids), (i + 1) * len(ids))
+            self.order[own] = order = np.argsort(line, kind="stable")
+            self.sorted[own] = line[order] + self.shift[i]
+        self.step = float(self.spread.mean()) / 3
+        self.opened, self.threshold, self.growth, self.spare = opened, int(np.ceil(threshold * opened)), growth, spare
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
         """The k nearest ids found, nearest first, ties to the smaller id. An id counts by its nearest vector."""
-        size, lines = len(self.ids), len(self.shift)
-        first = np.arange(lines) * size
-        centres = query @ self.lines + self.shift
-        enough = min(self.distinct, max(40 * k, int(self.share * self.distinct)))
+        size = len(self.ids)
+        centres = query @ self.lines
+        lines = np.sort(np.argsort(-np.abs(centres - self.middle) / self.spread, kind="stable")[:self.opened])
+        first, centres = lines * size, (centres + self.shift)[lines]
+        enough = min(self.distinct, self.spare * k)
         collisions = np.zeros(size, np.int64)
 
         def place(values: np.ndarray, side: str = "left") -> np.ndarray:
@@ -96,7 +104,7 @@ def nearest(
     usable = vectors.select(vectors[key].cast("bigint").alias("id"), exact.alias("v"), is_query.alias("asks")).where(
         F.col("id").isNotNull() & F.col("v").isNotNull() & finite & F.exists("v", lambda x: x != 0))
     size, asked = usable.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, groups = (max(1, -(-n // block)) for n in (size, asked))
+    blocks, groups = (max(1, -(-n // most)) for n, most in ((size, block), (asked, 4 * block)))  # queries need no index
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
         """Rows in their own block, once for each block of the other side."""

@@ -44,7 +44,7 @@ def test_repeated_ids_take_one_rank(spark):
 
 def test_a_very_long_query_meets_only_its_own_lines():
     vectors = np.random.default_rng(11).standard_normal((3000, 16))
-    index = neighbours.ProjectionIndex(np.arange(3000), vectors, share=0.0)
+    index = neighbours.ProjectionIndex(np.arange(3000), vectors)
     hits = 0
     for i in range(20):
         query = vectors[i] * 1000
