@@ -169,6 +169,21 @@ def joined(spans: Column) -> Column:
 
 
 def with_more(base: Column, more: Column) -> Column:
-    """Spans of both arrays in order, without those of `more` that overlap one of `base`."""
-    apart = F.filter(more, lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return F.sort_array(F.concat(base, apart))
+    """Spans of both arrays in order, without those of `more` that overlap one of `base`.
+
+    One pass from each end of the ordered spans tells every span how far the base
+    ones before it reach and where the next one begins.
+    """
+    beyond = F.lit(1 << 40)  # no text is as long
+
+    def apart(every: Column) -> Column:
+        reached = running_max(F.transform(every, lambda e: F.when(e["sure"], e["span"]["end"]).otherwise(0)))
+        to_next = running_max(F.transform(F.reverse(every), lambda e: F.when(e["sure"], beyond - e["span"]["start"]).otherwise(0)))
+        free = lambda e, i, ends, starts: (ends[i] <= e["span"]["start"]) & (beyond - starts[i] >= e["span"]["end"])
+        kept = named(reached, lambda ends: named(F.reverse(to_next), lambda starts: F.filter(
+            every, lambda e, i: e["sure"] | free(e, i, ends, starts))))
+        return F.transform(kept, lambda e: e["span"])
+
+    marked = lambda spans, sure: F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(sure).alias("sure")))
+    both = F.sort_array(F.concat(marked(base, True), marked(more, False)))
+    return F.when(F.size(more) > 0, named(both, apart)).otherwise(F.sort_array(base))
