@@ -4,8 +4,9 @@ A spell runs from one day of use to another with no pause long enough to turn th
 seat idle in between.  Most seats have one or two a year, so reports that would
 otherwise look at every seat on every day look at the edges of spells only.
 
-Usage is reduced to one row per seat and day before spells are formed: no seat
-has more days than the calendar, however many events it has.
+Usage is reduced to its first and last day per seat and period of `days` + 1 days
+before spells are formed: days of one period are always close enough to belong to
+one spell, so a seat has a handful of rows a year, however often it is used.
 """
 
 from __future__ import annotations
@@ -27,12 +28,21 @@ def usage_spells(seats: DataFrame, events: DataFrame, as_of=DEFAULT_AS_OF, days:
     A seat used on one day turns idle `days` + 1 days later, so a use on that day or
     before goes on with the spell and a later one begins another.
     """
+    pause = int(days) + 1  # the longest from one day of use to the next within a spell
     used = events.where(F.col("user_id").isNotNull() & (F.col("event_date") <= F.lit(as_date(as_of))))
-    days_used = used.select(*K, "event_date").distinct().join(seat_pairs(seats), K, "left_semi")
-    # Days begin at midnight; the half day keeps the longest pause clear of the window's edge.
-    pause = F.session_window(F.col("event_date").cast("timestamp_ntz"), f"{24 * (int(days) + 1) + 12} hours")
-    return days_used.groupBy(*K, pause).agg(
-        F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day")).drop("session_window")
+    periods = used.groupBy(*K, F.floor(F.unix_date("event_date") / pause).alias("period")).agg(
+        F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"))
+    in_order = Window.partitionBy(*K).orderBy("first_day")
+    before, after = F.lag("last_day").over(in_order), F.lead("first_day").over(in_order)
+    edges = periods.select(
+        *K, "first_day", "last_day",
+        F.coalesce(F.date_diff("first_day", before) > pause, F.lit(True)).alias("begins"),
+        F.coalesce(F.date_diff(after, "last_day") > pause, F.lit(True)).alias("ends"),
+    ).where("begins or ends")
+    # The row after one that only begins a spell is the one that ends it.
+    last_day = F.when(F.col("ends"), F.col("last_day")).otherwise(F.lead("last_day").over(in_order))
+    spells = edges.select(*K, "first_day", last_day.alias("last_day"), "begins").where("begins").drop("begins")
+    return spells.join(seat_pairs(seats), K, "left_semi")
 
 
 def idle_alarms(seats: DataFrame, events: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
