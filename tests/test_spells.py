@@ -63,4 +63,5 @@ def test_daily_use_is_a_few_rows_a_year(spark):
     daily = [(user, day) for user in range(1, 6) for day in range(360)]
     seats, events = seats_of(spark, range(1, 6)), events_of(spark, daily).coalesce(1)
     as_of = START + dt.timedelta(400)
-    assert most_rows_shuffled(spells.usage_spells(seats, events, as_of)) <= 5 * 8
+    for report in (spells.usage_spells, spells.idle_alarms):
+        assert most_rows_shuffled(report(seats, events, as_of)) <= 5 * 8, report.__name__
