@@ -98,38 +98,39 @@ def _utc_day(instant: str):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(instant)) / 86400).cast("int"))
 
 
-def prices_by_day(subscriptions: DataFrame, updates: DataFrame, first, last) -> DataFrame:
-    """(subscription_id, day, monthly_cost, seats_purchased) in force at the end of each day, in UTC."""
+def price_periods(subscriptions: DataFrame, updates: DataFrame, first, last) -> DataFrame:
+    """(subscription_id, begin, end, monthly_cost, seats_purchased): the days at whose end, in UTC, a price was in force."""
     history = subscription_history(subscriptions, updates)
     begin = F.greatest(F.lit(as_date(first)), _utc_day("valid_from"))  # ignores a null
     end = F.least(F.lit(as_date(last)), F.date_sub(_utc_day("valid_to"), 1))
-    return history.withColumn("begin", begin).withColumn("end", end).where("begin <= end").select(
-        "subscription_id", F.explode(F.sequence("begin", "end")).alias("day"), "monthly_cost", "seats_purchased")
+    return history.select("subscription_id", begin.alias("begin"), end.alias("end"), "monthly_cost", "seats_purchased").where(
+        "begin <= end")
 
 
-def idle_seats_by_day(seats: DataFrame, events: DataFrame, first, last, days: int = DEFAULT_DAYS) -> DataFrame:
-    """(subscription_id, day, idle_seats) for every day of a period and every subscription with seats.
+def idle_seat_periods(seats: DataFrame, events: DataFrame, first, last, days: int = DEFAULT_DAYS) -> DataFrame:
+    """(subscription_id, begin, end, idle_seats): periods that cover every day from `first` to `last`.
 
     A seat is in use from the first day of a spell until `days` days after its last.
-    Only the days on which the number of seats in use changes are counted; running
-    totals over the calendar give all others.
+    The number of idle seats only changes on such days, so a period runs from one of
+    them to the next, and a subscription has no more periods than days.
     """
     first, last = as_date(first), as_date(last)
-    spells = usage_spells(seats, events, last, days)
-    edges = F.explode(F.array(
-        F.struct(F.greatest("first_day", F.lit(first)).alias("day"), F.lit(1).alias("change")),
-        F.struct(F.date_add("last_day", int(days) + 1).alias("day"), F.lit(-1).alias("change"))))
+    edges = F.inline(F.array(
+        F.struct(F.greatest("first_day", F.lit(first)).alias("begin"), F.lit(-1).alias("change")),
+        F.struct(F.date_add("last_day", int(days) + 1).alias("begin"), F.lit(1).alias("change"))))
     changes = (
-        spells.where(F.date_add("last_day", int(days)) >= F.lit(first))
-        .select("subscription_id", edges.alias("edge")).select("subscription_id", "edge.*")
-        .where(F.col("day") <= F.lit(last))
-        .groupBy("subscription_id", "day").agg(F.sum("change").alias("change"))
+        usage_spells(seats, events, last, days)
+        .where(F.date_add("last_day", int(days)) >= F.lit(first))
+        .select("subscription_id", edges)
+        .where(F.col("begin") <= F.lit(last))
+        .unionByName(seat_pairs(seats).select("subscription_id", F.lit(first).alias("begin"), F.lit(1).alias("change")))
+        .groupBy("subscription_id", "begin").agg(F.sum("change").alias("change"))
     )
-    held = seat_pairs(seats).groupBy("subscription_id").agg(F.count("*").alias("seats"))
-    calendar = held.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    so_far = Window.partitionBy("subscription_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return calendar.join(changes, ["subscription_id", "day"], "left").select(
-        "subscription_id", "day", (F.col("seats") - F.coalesce(F.sum("change").over(so_far), F.lit(0))).alias("idle_seats"))
+    by_day = Window.partitionBy("subscription_id").orderBy("begin")
+    return changes.select(
+        "subscription_id", "begin",
+        F.coalesce(F.date_sub(F.lead("begin").over(by_day), 1), F.lit(last)).alias("end"),
+        F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("idle_seats"))
 
 
 def accrued_waste(
@@ -140,13 +141,23 @@ def accrued_waste(
 
     A day costs its share of the month's price as it was on that day, so a change of
     price or of the number of seats touches no earlier day.  Days on which the
-    subscription did not exist yet count nothing.
+    subscription did not exist yet count nothing.  Days of one month with the same
+    price and idle seats cost the same, so each such run of days is one row.
     """
-    per_day = idle_seats_by_day(seats, events, first, last, days).where("idle_seats > 0").join(
-        prices_by_day(subscriptions, updates, first, last), ["subscription_id", "day"])
-    seat_days = F.col("seats_purchased").cast("bigint") * F.day(F.last_day("day"))
+    idle = idle_seat_periods(seats, events, first, last, days).where("idle_seats > 0").alias("idle")
+    prices = price_periods(subscriptions, updates, first, last).alias("price")
+    begin, end = F.greatest("idle.begin", "price.begin"), F.least("idle.end", "price.end")
+    months = F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))
+    runs = (
+        idle.join(prices, "subscription_id")
+        .select("subscription_id", "idle_seats", "monthly_cost", "seats_purchased", begin.alias("begin"), end.alias("end"))
+        .where("begin <= end")
+        .withColumn("month", F.explode(months))
+        .withColumn("n_days", F.date_diff(F.least("end", F.last_day("month")), F.greatest("begin", "month")) + 1)
+    )
+    seat_days = F.col("seats_purchased").cast("bigint") * F.day(F.last_day("month"))
     return (
-        per_day.withColumn("waste", prorated_amount("monthly_cost", "idle_seats", seat_days))
-        .groupBy("subscription_id", F.trunc("day", "month").alias("month"))
-        .agg(F.sum("idle_seats").alias("idle_seat_days"), money_total(F.sum("waste")).alias("accrued_waste"))
+        runs.withColumn("waste", prorated_amount("monthly_cost", "idle_seats", seat_days) * F.col("n_days"))
+        .groupBy("subscription_id", "month")
+        .agg(F.sum(F.col("idle_seats") * F.col("n_days")).alias("idle_seat_days"), money_total(F.sum("waste")).alias("accrued_waste"))
     )

@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from seatwise.operators import spells
-from seatwise.schemas import USAGE_EVENTS
+from seatwise.schemas import SUBSCRIPTION_UPDATES, SUBSCRIPTIONS, USAGE_EVENTS
 
 START = dt.date(2025, 1, 1)
 
@@ -65,3 +67,21 @@ def test_daily_use_is_a_few_rows_a_year(spark):
     as_of = START + dt.timedelta(400)
     for report in (spells.usage_spells, spells.idle_alarms):
         assert most_rows_shuffled(report(seats, events, as_of)) <= 5 * 8, report.__name__
+
+
+def test_unchanged_days_of_idle_seats_are_one_row(spark):
+    seats, events = seats_of(spark, [1, 2, 3]), events_of(spark, [(1, 0), (2, 10)])
+    periods = spells.idle_seat_periods(seats, events, START, START + dt.timedelta(364), days=60).orderBy("begin").collect()
+    assert [((r.begin - START).days, (r.end - START).days, r.idle_seats) for r in periods] == [
+        (0, 9, 2), (10, 60, 1), (61, 70, 2), (71, 364, 3)]
+
+
+def test_waste_is_rounded_day_by_day(spark):
+    subscriptions = spark.createDataFrame([(1, 1, 1, None, 10, 7, START, "ACTIVE")], "subscription_id long, team_id long, "
+        "tool_id long, plan_name string, monthly_cost int, seats_purchased int, start_date date, status string").withColumn(
+        "monthly_cost", F.col("monthly_cost").cast(SUBSCRIPTIONS["monthly_cost"].dataType))
+    updates = spark.createDataFrame([], SUBSCRIPTION_UPDATES)
+    got = spells.accrued_waste(
+        subscriptions, updates, seats_of(spark, [1]), events_of(spark, []), START, START + dt.timedelta(40), 60).orderBy("month").collect()
+    # 10.00 / 7 seats / 31 or 28 days is 4.6 or 5.1 cents a day, each rounded to 5.
+    assert [(r.idle_seat_days, str(r.accrued_waste)) for r in got] == [(31, "1.55"), (10, "0.50")]
