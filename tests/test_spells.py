@@ -85,3 +85,13 @@ def test_waste_is_rounded_day_by_day(spark):
         subscriptions, updates, seats_of(spark, [1]), events_of(spark, []), START, START + dt.timedelta(40), 60).orderBy("month").collect()
     # 10.00 / 7 seats / 31 or 28 days is 4.6 or 5.1 cents a day, each rounded to 5.
     assert [(r.idle_seat_days, str(r.accrued_waste)) for r in got] == [(31, "1.55"), (10, "0.50")]
+
+
+def test_survival_of_daily_use_is_a_few_rows_a_year(spark):
+    daily = [(user, day) for user in range(1, 6) for day in range(360)]
+    subscriptions = spark.createDataFrame([(1, 9)], "subscription_id long, tool_id long")
+    survival = spells.seat_survival_by_tool(
+        subscriptions, subscriptions.select("tool_id"), seats_of(spark, range(1, 6)), events_of(spark, daily).coalesce(1),
+        START + dt.timedelta(500))
+    assert most_rows_shuffled(survival) <= 5 * 8
+    assert [tuple(r) for r in survival.collect()] == [(9, 420, 5, 5, 0.0)]
