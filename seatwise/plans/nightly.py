@@ -74,7 +74,7 @@ def nightly_run(
     writer.write("subscriptions", removal.subscriptions)
     new_events = _unknown(events, _held(base, "usage_events"), "event_id")
     checked = _written(
-        quarantine_rules(new_events, writer.written("subscriptions"), base.table("users"), f"{folder}/ingest"), f"{folder}/checked_events")
+        quarantine_rules(new_events, events, writer.written("subscriptions"), base.table("users"), f"{folder}/ingest"), f"{folder}/checked_events")
     checked.where(F.size("rules") > 0).write.parquet(f"{folder}/quarantined_events")
     writer.append("usage_events", checked.where(F.size("rules") == 0).select(*EVENT_COLUMNS))
     writer.append("subscription_updates", new_changes)

@@ -49,10 +49,14 @@ def _unknown(events: DataFrame, parents: DataFrame, key: str, path: str) -> Data
     return _written(values.join(parents.select(key), key, "left_anti"), path).withColumn(f"_no_{key}", F.lit(True))
 
 
-def quarantine_rules(events: DataFrame, subscriptions: DataFrame, users: DataFrame, work: str) -> DataFrame:
-    """The events with `rules`: the table rules each breaks (empty when accepted). `work` is a new folder."""
-    no_subscription = _unknown(events, subscriptions, "subscription_id", f"{work}/subscriptions")
-    no_user = _unknown(events, users, "user_id", f"{work}/users")
+def quarantine_rules(events: DataFrame, raw: DataFrame, subscriptions: DataFrame, users: DataFrame, work: str) -> DataFrame:
+    """The events with `rules`: the table rules each breaks (empty when accepted). `work` is a new folder.
+
+    `raw` holds the rows that the events were chosen from.  Their keys include all keys of the events, and
+    reading them there saves choosing the events once more for each key.
+    """
+    no_subscription = _unknown(raw, subscriptions, "subscription_id", f"{work}/subscriptions")
+    no_user = _unknown(raw, users, "user_id", f"{work}/users")
     checked = events.join(no_subscription, "subscription_id", "left").join(no_user, "user_id", "left")
     rules = F.filter(
         F.array(
@@ -167,7 +171,7 @@ def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFra
         repeated = stored.select("event_id").join(batch.select("event_id"), "event_id", "left_semi")
         events = events.join(_written(repeated, f"{work}/repeated"), "event_id", "left_anti")
     path = f"{table_path}/batch={name}"
-    _write_stored(quarantine_rules(events, subscriptions, users, work).withColumn("accepted", F.size("rules") == 0), path)
+    _write_stored(quarantine_rules(events, batch, subscriptions, users, work).withColumn("accepted", F.size("rules") == 0), path)
     if any(entry.startswith("accepted=") for entry in files.list_names(spark, path)):  # else nothing was new
         files.create_empty(spark, f"{table_path}/_published/{name}")
 
