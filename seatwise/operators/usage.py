@@ -155,8 +155,12 @@ def late_usage_corrections(
 
 
 def dedupe_usage_events(events: DataFrame) -> DataFrame:
-    """One row per event_id; rows sharing an event_id are copies of one event."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id; rows sharing an event_id are copies of one event.
+
+    Rows are dealt out by event first: copies are rare, so looking for them in each
+    part of the log as it is read would sort it twice and leave nearly all rows.
+    """
+    return events.repartition("event_id").dropDuplicates(["event_id"])
 
 
 def daily_usage_summary(events: DataFrame) -> DataFrame:

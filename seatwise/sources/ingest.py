@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatwise.operators.usage import dedupe_usage_events
 from seatwise.schemas import EVENT_COLUMNS, USAGE_EVENTS
 from seatwise.sources import files
 
@@ -163,7 +164,7 @@ def append_new_events(batch: DataFrame, subscriptions: DataFrame, users: DataFra
     spark = batch.sparkSession
     name = uuid.uuid4().hex
     work = f"{table_path}/_work/{name}"
-    events = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    events = dedupe_usage_events(batch.select(*EVENT_COLUMNS))
     if files.exists(spark, f"{table_path}/_published"):
         # Copies share their day, so only the batch's days (bounded by the calendar) are read, and
         # of their ids only those that the batch repeats are kept.

@@ -58,3 +58,13 @@ def test_dedupe_is_idempotent_and_changes_no_report(spark, data_dir):
     before = reports.idle_subscriptions(t["subscriptions"], t["tools"], t["subscription_seats"], t["usage_events"])
     after = reports.idle_subscriptions(t["subscriptions"], t["tools"], t["subscription_seats"], once)
     assert before.collect() == after.collect()
+
+
+def test_dedupe_sorts_no_rows_as_they_are_read(spark):
+    moment = dt.datetime(2026, 1, 2)
+    rows = [(n % 40, 1, 2, dt.date(2026, 1, 1), "LOGIN", moment) for n in range(100)]
+    once = usage.dedupe_usage_events(spark.createDataFrame(rows, SCHEMAS["usage_events"]))
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.rsplit("Exchange", 1)[1]
+    assert "Sort" in plan and "Sort" not in before_shuffle
+    assert sorted(r.event_id for r in once.collect()) == list(range(40))
